@@ -29,8 +29,8 @@ NOT_REVERSED = -1
 NOT_INVOICED = -1
 ZERO_FILLER = "ZEROREADFILLER"
 BASIC_READ_PROCESS = "BASIC_READ_GEN"
-METER_ORIGIN = "BUA-NEM"
-BILLED_ORIGIN = "BUA-AGG"
+METER_ORIGIN = "METER_CHECK"
+BILLED_ORIGIN = "BILLED_CHECK"
 BILLED_KEY = ("account_id", "read_date", "meter_register_id", "time_set_id")
 
 

@@ -249,3 +249,10 @@ def profile_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days, total and peak per segment and month."""
     return seg.profile_summary(segments_for(Tables(spark, tables_dir)))
+
+
+def processing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiles produced per listed site, including sites with none, dated at the window start."""
+    from gridledger.operators import ledger as led
+    t = Tables(spark, tables_dir)
+    return led.processing_summary(listing_for(t), site_day_profiles_for(t), MONTHLY_RUN)
