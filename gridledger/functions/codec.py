@@ -88,29 +88,35 @@ def decode_values(data: Column, n: Column, width: Column, scale: Column) -> Colu
     return F.when(ok, let(packed, unpack))
 
 
-def quality_ranges_ok(qm: Column, si: Column, ei: Column) -> tuple[Column, Column, Column, Column]:
-    """Parse the three JSON arrays; the flag says they parsed and have equal lengths."""
-    q = F.from_json(qm, T.ArrayType(T.StringType()))
-    s = F.from_json(si, T.ArrayType(T.IntegerType()))
-    e = F.from_json(ei, T.ArrayType(T.IntegerType()))
-    ok = (q.isNotNull() & s.isNotNull() & e.isNotNull()
-          & (F.size(q) == F.size(s)) & (F.size(s) == F.size(e)))
-    return q, s, e, ok
+def parse_ranges(qm: Column, si: Column, ei: Column) -> Column:
+    """The three JSON arrays parsed once, as a struct ``q``, ``s``, ``e``."""
+    return F.struct(F.from_json(qm, T.ArrayType(T.StringType())).alias("q"),
+                    F.from_json(si, T.ArrayType(T.IntegerType())).alias("s"),
+                    F.from_json(ei, T.ArrayType(T.IntegerType())).alias("e"))
 
 
-def expand_flags(q: Column, s: Column, e: Column, ok: Column, n: Column) -> Column:
-    """One flag per interval: the flag of the last range covering it, null when none."""
+def expand_flags(qm: Column, si: Column, ei: Column, n: Column) -> Column:
+    """One flag per interval: the flag of the last range covering it, null when none.
+
+    Null when the arrays do not parse or differ in length.  The JSON is parsed
+    once per item and bound to a lambda variable.
+    """
 
     def expand(r):
+        q, s, e = r["q"], r["s"], r["e"]
+        ok = (q.isNotNull() & s.isNotNull() & e.isNotNull()
+              & (F.size(q) == F.size(s)) & (F.size(s) == F.size(e)) & r["n"].isNotNull())
+
         def flag(i):
-            covering = F.filter(F.sequence(F.lit(1), F.size(r["q"])),
-                                lambda k: (F.element_at(r["s"], k) <= i) & (i <= F.element_at(r["e"], k)))
-            return F.when(F.size(r["q"]) > 0, F.try_element_at(r["q"], F.array_max(covering)))
+            covering = F.filter(F.sequence(F.lit(1), F.size(q)),
+                                lambda k: (F.element_at(s, k) <= i) & (i <= F.element_at(e, k)))
+            return F.when(F.size(q) > 0, F.try_element_at(q, F.array_max(covering)))
 
-        return F.transform(F.sequence(F.lit(1), r["n"]), flag)
+        return F.when(ok, F.transform(F.sequence(F.lit(1), r["n"]), flag))
 
-    ranges = F.struct(q.alias("q"), s.alias("s"), e.alias("e"), n.alias("n"))
-    return F.when(ok & n.isNotNull(), let(ranges, expand))
+    ranges = parse_ranges(qm, si, ei)
+    return let(F.struct(ranges["q"].alias("q"), ranges["s"].alias("s"), ranges["e"].alias("e"), n.alias("n")),
+               expand)
 
 
 def flags_complete(flags: Column) -> Column:
@@ -148,15 +154,6 @@ def resample_values(values: Column, n: Column) -> Column:
             .otherwise(F.transform(slots, coarser)))
 
 
-def resample_values_once(values: Column, n: Column) -> Column:
-    """:func:`resample_values` with ``values`` evaluated once."""
-    return let(F.struct(values.alias("v"), n.alias("n")), lambda p: resample_values(p["v"], p["n"]))
-
-
-def resample_flags_once(flags: Column, n: Column) -> Column:
-    return let(F.struct(flags.alias("f"), n.alias("n")), lambda p: resample_flags(p["f"], p["n"]))
-
-
 def resample_flags(flags: Column, n: Column) -> Column:
     """Bring ``n`` flags onto 48 slots.
 

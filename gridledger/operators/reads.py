@@ -94,10 +94,22 @@ def derive_direction(raw: DataFrame) -> DataFrame:
     return raw.select("read_id", codec.direction(F.col("di"), F.col("sufx")).alias("direction"))
 
 
+def materialize(df: DataFrame, *cols: str) -> DataFrame:
+    """Keep computed columns from being re-inlined into the expressions that use them.
+
+    The columns are passed through a one-row generator, which Catalyst does
+    not collapse into later projections; each expensive array is therefore
+    evaluated once per row however many later expressions read it.
+    """
+    keep = [c for c in df.columns if c not in cols]
+    packed = F.array(F.struct(*[F.col(c) for c in cols]))
+    return df.select(*keep, F.inline(packed))
+
+
 def with_decoded(items: DataFrame) -> DataFrame:
     """Add the decoding columns of each item.
 
-    ``interval_count``, ``width``, ``scale``, ``values`` (decimals, null when
+    ``interval_count``, ``_width``, ``_scale``, ``values`` (decimals, null when
     the payload does not decode) and ``flags`` (null when the quality arrays
     are malformed), plus ``flags_complete``.
     """
@@ -105,11 +117,11 @@ def with_decoded(items: DataFrame) -> DataFrame:
          .withColumn("interval_count", codec.interval_count(F.col("ilen")))
          .withColumn("_scale", codec.decimal_scale(F.col("ps"))))
     d = d.withColumn("_width", codec.byte_width(F.col("data"), F.col("interval_count")))
-    d = d.withColumn("values", codec.decode_values(F.col("data"), F.col("interval_count"),
-                                                   F.col("_width"), F.col("_scale")))
-    q, s, e, ok = codec.quality_ranges_ok(F.col("qm"), F.col("si"), F.col("ei"))
-    d = d.withColumn("_ranges_ok", ok)
-    d = d.withColumn("flags", codec.expand_flags(q, s, e, F.col("_ranges_ok"), F.col("interval_count")))
+    d = d.select("*",
+                 codec.decode_values(F.col("data"), F.col("interval_count"), F.col("_width"),
+                                     F.col("_scale")).alias("values"),
+                 codec.expand_flags(F.col("qm"), F.col("si"), F.col("ei"), F.col("interval_count")).alias("flags"))
+    d = materialize(d, "values", "flags")
     return d.withColumn("flags_complete", codec.flags_complete(F.col("flags")))
 
 
@@ -142,8 +154,10 @@ def with_slots(items: DataFrame) -> DataFrame:
     d = with_decoded(items)
     d = d.withColumn("reject_reason", reject_reason(d))
     good = F.col("reject_reason").isNull()
-    d = d.withColumn("slot_values", F.when(good, codec.resample_values_once(F.col("values"), F.col("interval_count"))))
-    return d.withColumn("slot_qualities", F.when(good, codec.resample_flags_once(F.col("flags"), F.col("interval_count"))))
+    d = d.select("*",
+                 F.when(good, codec.resample_values(F.col("values"), F.col("interval_count"))).alias("slot_values"),
+                 F.when(good, codec.resample_flags(F.col("flags"), F.col("interval_count"))).alias("slot_qualities"))
+    return materialize(d, "slot_values", "slot_qualities")
 
 
 def resample_to_half_hours(raw: DataFrame) -> DataFrame:
