@@ -256,3 +256,76 @@ def processing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     from gridledger.operators import ledger as led
     t = Tables(spark, tables_dir)
     return led.processing_summary(listing_for(t), site_day_profiles_for(t), MONTHLY_RUN)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the register and item queries above return; tests compare each query
+# with its statement.
+VALID_CONDITION = ("ver = 'NEM12' AND ident IS NOT NULL AND (from_party IS NULL OR from_party <> 'CORE') "
+                   "AND (to_party IS NULL OR to_party <> 'CORE')")
+
+VALID_READS_SQL = f"SELECT read_id FROM meter_reads WHERE {VALID_CONDITION}"
+
+LATEST_READS_SQL = f"""
+SELECT ident, sufx, idate, read_id FROM (
+  SELECT ident, sufx, idate, read_id,
+         row_number() OVER (PARTITION BY ident, sufx, idate
+                            ORDER BY updt DESC NULLS LAST, fdte DESC NULLS LAST, source_rank ASC, read_id ASC) AS rn
+  FROM meter_reads WHERE {VALID_CONDITION}) WHERE rn = 1
+"""
+
+UNION_READ_SOURCES_SQL = """
+SELECT read_id, source_rank FROM meter_reads WHERE source_rank = 0
+UNION ALL
+SELECT read_id, source_rank FROM meter_reads WHERE source_rank = 1
+"""
+
+DERIVE_DIRECTION_SQL = """
+SELECT read_id,
+       coalesce(di, CASE WHEN substr(sufx, 1, 1) IN ('A', 'B', 'C', 'J', 'K', 'L') THEN 'I' END, 'E') AS direction
+FROM meter_reads
+"""
+
+CHANNEL_CONFIG_SQL = f"""
+SELECT ident, idate, string_agg(DISTINCT sufx, '' ORDER BY sufx) AS config
+FROM meter_reads WHERE {VALID_CONDITION} AND sufx IS NOT NULL GROUP BY ident, idate
+"""
+
+ACTIVE_REGISTERS_SQL = """
+SELECT r.id AS meter_register_id FROM meter_registers r
+WHERE EXISTS (SELECT 1 FROM register_details d
+              WHERE d.meter_register_id = r.id AND d.status = 'C' AND d.start_date < DATE '2024-03-01'
+                AND coalesce(d.end_date, DATE '2024-03-15') >= DATE '2023-03-01')
+"""
+
+INTERVAL_METERS_SQL = """
+SELECT r.id AS meter_register_id, u.identifier FROM meter_registers r JOIN utilities u ON u.id = r.utility_id
+WHERE (r.meter_installation_type LIKE 'COMMS%' OR r.meter_installation_type LIKE 'MR%')
+  AND u.service_type = 'ELECTRICITY' AND strlen(u.identifier) = 10
+"""
+
+CLASSIFY_REGISTERS_SQL = """
+SELECT r.id AS meter_register_id, u.identifier, r.suffix_id,
+       CASE WHEN r.controlled_load = 'YES' THEN 'CONTROL'
+            WHEN substr(r.suffix_id, 1, 1) IN ('A', 'B', 'C', 'J', 'K', 'L')
+              OR (substr(r.suffix_id, 1, 1) IN ('N', 'X') AND r.direction_indicator = 'I') THEN 'SOLAR'
+            ELSE 'PRIMARY' END AS stream_class,
+       substr(coalesce(u.cust_class_code, 'RESIDENTIAL'), 1, 3) AS res_bus
+FROM meter_registers r JOIN utilities u ON u.id = r.utility_id
+"""
+
+PROFILE_REGISTERS_SQL = f"""
+WITH classified AS ({CLASSIFY_REGISTERS_SQL}),
+     site_tni AS (
+       SELECT u.id AS utility_id,
+              coalesce(max(CASE WHEN d.utility_status = 'A' THEN d.utility_tni_name END), '') AS tni
+       FROM utilities u LEFT JOIN utility_details d ON d.utility_id = u.id GROUP BY u.id)
+SELECT DISTINCT c.identifier, c.res_bus, u.jurisdiction_name, t.tni, c.suffix_id, r.stream_mapping,
+       r.direction_indicator, c.stream_class
+FROM classified c
+JOIN meter_registers r ON r.id = c.meter_register_id
+JOIN utilities u ON u.id = r.utility_id
+JOIN site_tni t ON t.utility_id = r.utility_id
+WHERE c.meter_register_id IN (SELECT meter_register_id FROM ({ACTIVE_REGISTERS_SQL}))
+  AND c.meter_register_id IN (SELECT meter_register_id FROM ({INTERVAL_METERS_SQL}))
+"""
