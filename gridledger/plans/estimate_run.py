@@ -16,6 +16,7 @@ from gridledger.config import MONTHLY_RUN
 from gridledger.operators import estimates as est
 from gridledger.operators import nem12
 from gridledger.plans.profile_run import segments_for
+from gridledger.session import cut_lineage
 from gridledger.sources.tables import Tables
 
 NEM12_CLOCK = dt.datetime(2024, 3, 15, 2, 0, 0)
@@ -34,13 +35,15 @@ def _scalars(t: Tables, segments: DataFrame) -> DataFrame:
 
 
 def _gaps(t: Tables) -> DataFrame:
-    segments = segments_for(t)
+    # Segments feed both the scalars and the gap rows: computed once.
+    segments = cut_lineage(segments_for(t))
     return est.missing_periods(_sites(t), t.meter_registers, t.utilities, t.billed_reads, segments,
                                _scalars(t, segments))
 
 
 def _files(t: Tables):
-    return nem12.build_files(_gaps(t), _sites(t), NEM12_CLOCK, MONTHLY_RUN.run_date.isoformat())
+    gaps = cut_lineage(_gaps(t))
+    return nem12.build_files(gaps, _sites(t), NEM12_CLOCK, MONTHLY_RUN.run_date.isoformat())
 
 
 def unbilled_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
