@@ -37,6 +37,17 @@ def let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def decimal_sum(values, scale: int, field: str | None = None) -> Column:
+    """Exact sum of an array of decimals at ``scale`` (``field`` picks a struct field).
+
+    Operands are held at precision 36 so that each addition fits in 38 digits
+    without Spark reducing the scale.
+    """
+    t = f"decimal(36,{scale})"
+    pick = (lambda e: e[field]) if field else (lambda e: e)
+    return F.aggregate(values, F.lit(0).cast(t), lambda a, e: (a + pick(e).cast(t)).cast(t))
+
+
 def interval_count(ilen: Column) -> Column:
     """``1440 / ilen`` when ``ilen`` is a positive integer dividing a day, else null."""
     m = ilen.try_cast("int")
@@ -135,17 +146,15 @@ def resample_values(values: Column, n: Column) -> Column:
     split into ``48 / n`` equal parts at the decimal's scale; the last part
     takes the remainder so that the parts add up to the value.
     """
-    zero = F.lit(0).cast(DEC)
-
     def finer(j):
         k = (n / SLOTS).cast("int")
-        return F.aggregate(F.slice(values, j * k + 1, k), zero, lambda acc, x: (acc + x).cast(DEC))
+        return decimal_sum(F.slice(values, j * k + 1, k), 10).cast(DEC)
 
     def coarser(j):
         k = (F.lit(SLOTS) / n).cast("int")
-        v = F.element_at(values, (j / k).cast("int") + 1)
-        part = (v / k).cast(DEC)
-        last = (v - part * (k - 1)).cast(DEC)
+        v = F.element_at(values, (j / k).cast("int") + 1).cast("decimal(28,10)")
+        part = (v / k.cast("decimal(2,0)")).cast("decimal(28,10)")
+        last = (v - part * (k - 1).cast("decimal(2,0)")).cast(DEC)
         return F.when(j % k == k - 1, last).otherwise(part)
 
     slots = F.sequence(F.lit(0), F.lit(SLOTS - 1))

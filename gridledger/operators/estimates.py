@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridledger.functions.codec import SLOTS
+from gridledger.functions.codec import SLOTS, decimal_sum
 from gridledger.operators import reconcile as rec
 from gridledger.operators import registers as regs
 from gridledger.operators import segments as seg
@@ -96,11 +96,11 @@ def _band_sum(values, start_row, end_row):
     lo = F.coalesce(start_row, F.lit(0))
     hi = F.coalesce(end_row, F.lit(SLOTS))
     sliced = F.slice(values, lo + 1, F.greatest(hi - lo, F.lit(0)))
-    return F.aggregate(sliced, F.lit(0).cast("decimal(38,8)"), lambda a, x: (a + x).cast("decimal(38,8)"))
+    return decimal_sum(sliced, 8)
 
 
 def _day_total(values):
-    return F.aggregate(values, F.lit(0).cast("decimal(38,8)"), lambda a, x: (a + x).cast("decimal(38,8)"))
+    return decimal_sum(values, 8)
 
 
 def segment_day_totals(segments: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.functions.codec import SLOTS
+from gridledger.functions.codec import SLOTS, decimal_sum
 
 READING_KEY = ("nmi", "read_date", "suffix_id", "serial", "register_id", "unit_of_measure")
 INTERVAL_LENGTH = "30"
@@ -83,7 +83,7 @@ def fold_readings(gaps: DataFrame) -> DataFrame:
 
     values = F.transform(F.sequence(F.lit(0), F.lit(SLOTS - 1)), slot)
     g = g.withColumn("values", values)
-    total = F.aggregate("values", F.lit(0).cast("decimal(38,12)"), lambda a, v: (a + v).cast("decimal(38,12)"))
+    total = decimal_sum(F.col("values"), 12)
     return (g.withColumn("total", total)
             .withColumn("first_seq", F.element_at("_rows", 1)["seq"]).drop("_rows"))
 

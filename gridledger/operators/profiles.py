@@ -40,8 +40,7 @@ def profiles_from_items(items: DataFrame) -> DataFrame:
     d = (items.filter(F.col("reject_reason").isNull())
          .withColumn("_slots", slots)
          .filter(~F.exists(F.col("_slots"), lambda v: v.isNull())))
-    total = F.aggregate(F.col("_slots"), F.lit(0).cast("decimal(38,8)"),
-                        lambda a, x: (a + x).cast("decimal(38,8)")).try_cast(ENERGY)
+    total = codec.decimal_sum(F.col("_slots"), 8).try_cast(ENERGY)
     return d.select(
         F.col("ident").alias("identifier"),
         F.col("sufx").alias("nmi_suffix"),

@@ -176,13 +176,12 @@ QUALITY_FAMILIES = (("estimate", "E"), ("actual", "A"), ("substitute", "S"), ("f
 
 def quality_totals_cols(values: str = "slot_values", flags: str = "slot_qualities") -> list:
     """Day total and count overall and per flag family (first letter, case-sensitive)."""
-    zero = F.lit(0).cast(codec.DEC)
     pairs = F.arrays_zip(F.col(values).alias("v"), F.col(flags).alias("q"))
-    cols = [F.aggregate(F.col(values), zero, lambda a, x: (a + x).cast(codec.DEC)).alias("total_interval_value"),
+    cols = [codec.decimal_sum(F.col(values), 10).cast(codec.DEC).alias("total_interval_value"),
             F.size(F.col(values)).alias("total_interval_count")]
     for name, letter in QUALITY_FAMILIES:
         fam = F.filter(pairs, lambda p, letter=letter: F.startswith(p["q"], F.lit(letter)))
-        cols.append(F.aggregate(fam, zero, lambda a, p: (a + p["v"]).cast(codec.DEC)).alias(f"total_{name}_value"))
+        cols.append(codec.decimal_sum(fam, 10, "v").cast(codec.DEC).alias(f"total_{name}_value"))
         cols.append(F.size(fam).alias(f"total_{name}_count"))
     return cols
 

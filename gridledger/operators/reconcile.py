@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridledger.functions.codec import decimal_sum
 from gridledger.operators import reads
 from gridledger.operators import registers as regs
 
@@ -175,12 +176,11 @@ def meter_vs_billed(profiles: DataFrame, billed: DataFrame, registers: DataFrame
 
 
 def _family_totals(unit):
-    zero = F.lit(0).cast("decimal(38,8)")
     pairs = F.arrays_zip(F.col("slot_values").alias("v"), F.col("slot_qualities").alias("q"))
     out = []
     for name, letter in reads.QUALITY_FAMILIES:
         fam = F.filter(pairs, lambda p, letter=letter: F.startswith(p["q"], F.lit(letter)))
-        total = F.aggregate(fam, zero, lambda a, p: (a + p["v"]).cast("decimal(38,8)"))
+        total = decimal_sum(fam, 8, "v")
         out.append(_kwh(total, unit).alias(f"total_{name}_value"))
         out.append(F.size(fam).alias(f"total_{name}_count"))
     return out

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridledger.functions.codec import SLOTS
+from gridledger.functions.codec import SLOTS, decimal_sum
 from gridledger.operators import registers as regs
 
 SEGMENT_KEY = ("jurisdiction_name", "res_bus", "stream_type", "interval_date")
@@ -179,8 +179,7 @@ def profile_rows(segments: DataFrame) -> DataFrame:
 
 def profile_summary(segments: DataFrame) -> DataFrame:
     """Per segment and month: days present, total of all slots and peak slot."""
-    zero = F.lit(0).cast("decimal(38,6)")
-    day_total = F.aggregate("slot_values", zero, lambda a, x: (a + F.coalesce(x, zero)).cast("decimal(38,6)"))
+    day_total = decimal_sum(F.filter("slot_values", lambda x: x.isNotNull()), 6)
     return (segments.groupBy("segment_identifier", F.date_format("interval_date", "yyyyMM").alias("month"))
             .agg(F.count(F.lit(1)).alias("days"), F.sum(day_total).cast("decimal(38,6)").alias("total"),
                  F.max(F.array_max("slot_values")).alias("peak")))
