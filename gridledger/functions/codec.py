@@ -71,8 +71,8 @@ def decode_values(data: Column, n: Column, width: Column, scale: Column) -> Colu
 
     Each value's bytes are cut from the binary payload (constant time per
     value), turned to hex, reordered from last byte to first and converted
-    with ``conv``, which is exact for every width up to 2**64 - 1.  The power
-    of ten is built once per item.
+    with ``conv``, which is exact for every width up to 2**64 - 1.  Values are
+    scaled by multiplying with ``10 ** -scale``, built once per item.
     """
 
     def unpack(p):
@@ -88,14 +88,16 @@ def decode_values(data: Column, n: Column, width: Column, scale: Column) -> Colu
                           .when(w == 2, F.concat(byte(1), byte(0)))
                           .when(w == 4, F.concat(*[byte(k) for k in (3, 2, 1, 0)]))
                           .otherwise(F.concat(*[byte(k) for k in range(7, -1, -1)])))
-            raw = F.conv(big_endian, 16, 10).cast("decimal(20,0)")
-            return (raw / p["p"]).cast(DEC)
+            digits = F.conv(big_endian, 16, 10)
+            raw = F.when(w == 8, digits.cast("decimal(20,0)")).otherwise(digits.cast("long").cast("decimal(20,0)"))
+            return (raw * p["p"]).cast(DEC)
 
         return F.transform(F.sequence(F.lit(0), p["n"] - 1), value)
 
     ok = n.isNotNull() & width.isNotNull() & scale.isNotNull() & (scale >= 0) & (scale <= 18)
-    power = F.concat(F.lit("1"), F.repeat(F.lit("0"), scale)).cast("decimal(38,0)")
-    packed = F.struct(data.alias("d"), n.alias("n"), width.alias("w"), power.alias("p"))
+    # 10 ** -scale, exact for scales up to 18.
+    power = F.concat(F.lit("0."), F.repeat(F.lit("0"), scale), F.lit("1")).cast("decimal(20,19)") * F.lit(10)
+    packed = F.struct(data.alias("d"), n.alias("n"), width.alias("w"), power.cast("decimal(19,18)").alias("p"))
     return F.when(ok, let(packed, unpack))
 
 
