@@ -16,6 +16,7 @@ from gridledger.operators import profiles as prof
 from gridledger.operators import reads
 from gridledger.operators import registers as regs
 from gridledger.operators import segments as seg
+from gridledger.session import cut_lineage
 from gridledger.sources.tables import Tables
 
 ALL_DAYS = MONTHLY_RUN.with_dates(start_inclusive=MONTHLY_RUN.start_inclusive.replace(year=1900),
@@ -44,8 +45,13 @@ def exclusions_for(t: Tables, profiles: DataFrame, window: RunWindow = MONTHLY_R
 
 
 def segment_input_profiles(t: Tables, window: RunWindow = MONTHLY_RUN, with_tni: bool = False) -> DataFrame:
-    """Window profiles on E/B channels, without excluded sites, tagged with their segment."""
-    profiles = site_day_profiles_for(t, window)
+    """Window profiles on E/B channels, without excluded sites, tagged with their segment.
+
+    The profiles feed both the exclusions and the inputs; they are cut from
+    their lineage (checkpointed) when the cluster names a checkpoint folder,
+    so the items are decoded once.
+    """
+    profiles = cut_lineage(site_day_profiles_for(t, window))
     inputs = seg.segment_inputs(profiles, exclusions_for(t, profiles, window), window)
     tni = seg.listing_tni(listing_for(t, window)) if with_tni else None
     return seg.tag_segments(inputs, t.utilities, t.meter_registers, tni)
