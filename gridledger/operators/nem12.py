@@ -28,7 +28,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.functions.codec import SLOTS, decimal_sum
+from gridledger.functions.codec import decimal_sum
+from gridledger.operators.reads import materialize
 
 READING_KEY = ("nmi", "read_date", "suffix_id", "serial", "register_id", "unit_of_measure")
 INTERVAL_LENGTH = "30"
@@ -37,6 +38,7 @@ QUALITY_METHOD = "AB"
 # real meter read supersedes a generated one.
 UPDATE_STAMP_AGE_DAYS = 36525
 CRLF = "\r\n"
+VALUE_TYPE = "decimal(38,12)"
 
 
 def validation_reason():
@@ -52,40 +54,56 @@ def clean_scalar(scalar):
 
 
 def round_significant(x, digits: int = 6, top: int = 20, bottom: int = -12):
-    """Round to ``digits`` significant digits, half-even, by a ladder on the magnitude."""
-    out = F.when(x == 0, x)
+    """Round to ``digits`` significant digits, half-even.
+
+    ``bround`` needs a constant scale, so the magnitude ``e`` (``10**e <= |x|
+    < 10**(e+1)``) is found by a binary search over ``bottom..top`` and each
+    leaf rounds at its own constant scale: about five comparisons per value
+    instead of one per power of ten.  Values below ``10**bottom`` (zero
+    included) are kept; values of ``10**top`` and more round at ``top``.
+    """
     a = F.abs(x)
-    for e in range(top, bottom - 1, -1):
-        threshold = F.lit(f"{Decimal(10) ** e:f}").cast("decimal(38,12)")
-        out = out.when(a >= threshold, F.bround(x, digits - 1 - e))
-    return out.otherwise(x)
+
+    def power(e):
+        return F.lit(f"{Decimal(10) ** e:f}").cast("decimal(38,12)")
+
+    def search(lo, hi):
+        # Here 10**lo <= |x| and, unless hi == top, |x| < 10**(hi+1).
+        if lo == hi:
+            return F.bround(x, digits - 1 - lo).cast("decimal(38,12)")
+        mid = (lo + hi + 1) // 2
+        return F.when(a >= power(mid), search(mid, hi)).otherwise(search(lo, mid - 1))
+
+    return F.when(a < power(bottom), x.cast("decimal(38,12)")).otherwise(search(bottom, top))
 
 
 def fold_readings(gaps: DataFrame) -> DataFrame:
     """One row per reading: the band-scaled day vector and its exact total.
 
-    The base vector is the reading's first row, unscaled.  Each band row with
-    both bounds scales slots ``[start_row, end_row)`` of its own values by its
-    scalar (rounded to six significant digits); a later band overrides an
-    earlier one and scales do not compound.
+    The base vector is the reading's first row, unscaled.  The reading's rows
+    are then applied in order: a row with both bounds writes slots
+    ``[start_row, end_row)`` as its own values times its scalar (rounded to
+    six significant digits), so a later band overrides an earlier one and
+    scales do not compound.  The fold runs once per reading and the vector is
+    materialised before its total and the sign filter read it.
     """
     rows = gaps.withColumn("scalar", clean_scalar(F.col("scalar")))
     g = (rows.groupBy(*READING_KEY, "nmi_range_start")
          .agg(F.array_sort(F.collect_list(F.struct("seq", "scalar", "start_row", "end_row", "slot_values"))).alias("_rows")))
 
-    def slot(s):
-        covering = F.filter("_rows", lambda r: r["start_row"].isNotNull() & r["end_row"].isNotNull()
-                            & (r["start_row"] <= s) & (s < r["end_row"]))
-        last = F.element_at(covering, -1)
-        base = F.element_at(F.element_at("_rows", 1)["slot_values"], s + 1)
-        scaled = round_significant((F.element_at(last["slot_values"], s + 1) * last["scalar"]).cast("decimal(38,12)"))
-        return F.when(F.size(covering) > 0, scaled).otherwise(base).cast("decimal(38,12)")
-
-    values = F.transform(F.sequence(F.lit(0), F.lit(SLOTS - 1)), slot)
-    g = g.withColumn("values", values)
-    total = decimal_sum(F.col("values"), 12)
-    return (g.withColumn("total", total)
-            .withColumn("first_seq", F.element_at("_rows", 1)["seq"]).drop("_rows"))
+    def apply_band(acc, r):
+        banded = r["start_row"].isNotNull() & r["end_row"].isNotNull()
+        scaled = F.transform(acc, lambda a, i: F.when(
+            (r["start_row"] <= i) & (i < r["end_row"]),
+            round_significant((F.element_at(r["slot_values"], i + 1) * r["scalar"]).cast("decimal(38,12)")))
+            .otherwise(a))
+        return F.when(banded, scaled).otherwise(acc)
+
+    base = F.element_at("_rows", 1)["slot_values"].cast(f"array<{VALUE_TYPE}>")
+    g = g.select(*READING_KEY, "nmi_range_start", F.element_at("_rows", 1)["seq"].alias("first_seq"),
+                 F.aggregate("_rows", base, apply_band).alias("values"))
+    g = materialize(g, "values")
+    return materialize(g.withColumn("total", decimal_sum(F.col("values"), 12)), "total")
 
 
 def csv_field(c):

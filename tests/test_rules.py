@@ -261,6 +261,19 @@ def test_six_significant_digits_inside_bands_only(spark):
     assert D(r["values"][0]) == D("12.3457") and D(r["values"][30]) == D("12.345678")
 
 
+def test_six_significant_digits_match_decimal_rounding_at_every_magnitude(spark):
+    from decimal import ROUND_HALF_EVEN, Context
+    ctx = Context(prec=6, rounding=ROUND_HALF_EVEN)
+    cases = [D(0), D("0.000000000001"), D("-0.0000001234565"), D("0.1234565"), D("0.1234575"),
+             D("9.9999995"), D("99999.95"), D("-99999.85"), D("999999.5"), D("123456789.123456789"),
+             D("1000000"), D("0.00001"), D("12345678901234567890.5"), D("-5.5555555")]
+    cases += [D(f"{m}e{e}") for m in ("1.234565", "9.999995", "5.000005") for e in range(-11, 19, 3)]
+    df = spark.createDataFrame([(c,) for c in cases], "x decimal(38,12)")
+    for r in df.select("x", nem12.round_significant(F.col("x")).alias("y")).collect():
+        want = r.x if abs(r.x) < D("1e-12") else ctx.plus(r.x).quantize(D("1e-12"), context=Context(prec=60))
+        assert r.y == want, (r.x, r.y, want)
+
+
 def _golden(values, parties):
     head = f"100,NEM12,202310010000,{parties},{parties}"
     line200 = "200,1234567890,E1,E1,E1,E1,123456,KWH,30,"
