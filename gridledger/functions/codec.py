@@ -6,15 +6,21 @@ the second field of ``ps``, and run-length quality ranges in the JSON arrays
 ``qm`` (flag), ``si`` and ``ei`` (first and last interval, 1-based,
 inclusive; a later range overrides an earlier one).
 
-Everything here is a native Spark expression (``transform``, ``aggregate``,
-``substr``, ``conv``) so decoding stays inside the JVM, runs on every
-executor and needs no Python worker.  All expressions are total: malformed
-input yields null rather than an error, so ANSI mode never aborts a job on
-one bad item.
+Unpacking the integers is the one step that runs in Python: an Arrow-batched
+UDF reads each payload with ``numpy.frombuffer``, a handful of vectorised
+calls per batch of items instead of a string conversion per value.  The
+validity checks, the decimal scaling, quality expansion and resampling are
+native Spark expressions (``transform``, ``aggregate``, ``from_json``).  All
+expressions are total: malformed input yields null rather than an error, so
+ANSI mode never aborts a job on one bad item.
 """
 
 from __future__ import annotations
 
+import functools
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,39 +72,62 @@ def byte_width(data: Column, n: Column) -> Column:
     return F.when(w.isin(*WIDTHS), w)
 
 
-def decode_values(data: Column, n: Column, width: Column, scale: Column) -> Column:
-    """Unpack ``n`` little-endian unsigned integers of ``width`` bytes, divided by ``10**scale``.
+# Numpy types of the packed little-endian unsigned integers, by byte width.
+LITTLE_ENDIAN_UNSIGNED = {1: "<u1", 2: "<u2", 4: "<u4", 8: "<u8"}
 
-    Each value's bytes are cut from the binary payload (constant time per
-    value), turned to hex, reordered from last byte to first and converted
-    with ``conv``, which is exact for every width up to 2**64 - 1.  Values are
-    scaled by multiplying with ``10 ** -scale``, built once per item.
+
+def unpack_unsigned_batches():
+    """The Arrow batch function that unpacks ``n`` integers of ``width`` bytes from each payload.
+
+    It maps (binary, int, int) arrays to an ``array<decimal(20,0)>`` array:
+    null unless a payload holds exactly ``n * width`` bytes and ``width`` is
+    1, 2, 4 or 8; values are exact up to 2**64 - 1.  It is built in a closure
+    so that executors receive it by value and need only numpy and pyarrow,
+    not this package.
     """
+    dtypes = dict(LITTLE_ENDIAN_UNSIGNED)
+
+    def unpack(data: pa.Array, n: pa.Array, width: pa.Array) -> pa.Array:
+        parts, offsets, missing = [], [0], []
+        total = 0
+        for payload, count, w in zip(data.to_pylist(), n.to_pylist(), width.to_pylist()):
+            ok = (payload is not None and count is not None and w in dtypes and count > 0
+                  and len(payload) == count * w)
+            if ok:
+                parts.append(np.frombuffer(payload, dtype=dtypes[w]).astype(np.uint64))
+                total += count
+            offsets.append(total)
+            missing.append(not ok)
+        flat = np.concatenate(parts) if parts else np.zeros(0, dtype=np.uint64)
+        values = pa.array(flat, type=pa.uint64()).cast(pa.decimal128(20, 0))
+        return pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), values,
+                                        mask=pa.array(missing, type=pa.bool_()))
 
-    def unpack(p):
-        w = p["w"]
+    return unpack
 
-        def value(i):
-            h = F.hex(F.substr(p["d"], i * w + 1, w))
 
-            def byte(k):
-                return F.substr(h, F.lit(2 * k + 1), F.lit(2))
+@functools.cache
+def _unpack_udf():
+    # Built on first use: declaring an Arrow UDF needs an active session.
+    return F.arrow_udf(unpack_unsigned_batches(), "array<decimal(20,0)>")
 
-            big_endian = (F.when(w == 1, h)
-                          .when(w == 2, F.concat(byte(1), byte(0)))
-                          .when(w == 4, F.concat(*[byte(k) for k in (3, 2, 1, 0)]))
-                          .otherwise(F.concat(*[byte(k) for k in range(7, -1, -1)])))
-            digits = F.conv(big_endian, 16, 10)
-            raw = F.when(w == 8, digits.cast("decimal(20,0)")).otherwise(digits.cast("long").cast("decimal(20,0)"))
-            return (raw * p["p"]).cast(DEC)
 
-        return F.transform(F.sequence(F.lit(0), p["n"] - 1), value)
+def unpack_unsigned(data: Column, n: Column, width: Column) -> Column:
+    """Column form of :func:`unpack_unsigned_batches`, evaluated on Arrow batches."""
+    return _unpack_udf()(data, n, width)
 
+
+def decode_values(data: Column, n: Column, width: Column, scale: Column) -> Column:
+    """Unpack ``n`` little-endian unsigned integers of ``width`` bytes, divided by ``10**scale``.
+
+    The integers come from :func:`unpack_unsigned`; each is scaled by
+    multiplying with ``10 ** -scale``, built once per item.
+    """
     ok = n.isNotNull() & width.isNotNull() & scale.isNotNull() & (scale >= 0) & (scale <= 18)
     # 10 ** -scale, exact for scales up to 18.
     power = F.concat(F.lit("0."), F.repeat(F.lit("0"), scale), F.lit("1")).cast("decimal(20,19)") * F.lit(10)
-    packed = F.struct(data.alias("d"), n.alias("n"), width.alias("w"), power.cast("decimal(19,18)").alias("p"))
-    return F.when(ok, let(packed, unpack))
+    packed = F.struct(unpack_unsigned(data, n, width).alias("r"), power.cast("decimal(19,18)").alias("p"))
+    return F.when(ok, let(packed, lambda p: F.transform(p["r"], lambda v: (v * p["p"]).cast(DEC))))
 
 
 def parse_ranges(qm: Column, si: Column, ei: Column) -> Column:
