@@ -335,3 +335,23 @@ JOIN site_tni t ON t.utility_id = r.utility_id
 WHERE c.meter_register_id IN (SELECT meter_register_id FROM ({ACTIVE_REGISTERS_SQL}))
   AND c.meter_register_id IN (SELECT meter_register_id FROM ({INTERVAL_METERS_SQL}))
 """
+
+READ_VERSIONS_SQL = f"""
+SELECT ident, sufx, idate, count(*) AS versions,
+       count(DISTINCT data) + max(CASE WHEN data IS NULL THEN 1 ELSE 0 END) AS distinct_payloads,
+       CAST(date_diff('day', CAST(try_strptime(idate, '%Y%m%d') AS DATE),
+                      CAST(try_strptime(substr(max(updt), 1, 8), '%Y%m%d') AS DATE)) AS INTEGER) AS winner_lag_days
+FROM meter_reads WHERE {VALID_CONDITION}
+GROUP BY ident, sufx, idate
+"""
+
+# Statements over the input tables and a ``site_day_profiles`` view holding
+# the run's profiles (identifier, nmi_suffix, interval_date, ...).
+AUTO_EXCLUSIONS_SQL = """
+SELECT DISTINCT p.identifier, d.utility_classification AS exclusion_reason
+FROM site_day_profiles p
+JOIN utilities u ON u.identifier = p.identifier
+JOIN utility_details d ON d.utility_id = u.id
+WHERE d.utility_classification IN ('GENERATR', 'EPROFILE')
+  AND p.interval_date BETWEEN d.start_date AND coalesce(d.end_date, DATE '2024-03-15')
+"""

@@ -26,17 +26,20 @@ def spark_rows(df, cols=None):
     return Counter(tuple(norm(r[c]) for c in cols) for r in df.select(*cols).collect())
 
 
-def duck_rows(tables_dir, sql):
+def duck_rows(tables_dir, sql, views=None):
+    """Rows of ``sql`` over the input tables plus ``views`` (name -> Arrow table)."""
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, t)}.parquet')")
+    for name, table in (views or {}).items():
+        con.register(name, table)
     rel = con.execute(sql)
     names = [d[0] for d in rel.description]
     return names, Counter(tuple(norm(x) for x in row) for row in rel.fetchall())
 
 
-def assert_same(df, tables_dir, sql):
-    names, expected = duck_rows(tables_dir, sql)
+def assert_same(df, tables_dir, sql, views=None):
+    names, expected = duck_rows(tables_dir, sql, views)
     got = spark_rows(df, names)
     missing = expected - got
     extra = got - expected

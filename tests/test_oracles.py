@@ -25,6 +25,8 @@ CASES = {
     "accrual_summary_report": (accrual_run.accrual_summary_report, accrual_run.ACCRUAL_SUMMARY_REPORT_SQL),
     "page_rows": (accrual_run.page_rows, accrual_run.PAGE_ROWS_SQL),
     "export_table_chunks": (accrual_run.export_table_chunks, accrual_run.EXPORT_TABLE_CHUNKS_SQL),
+    "monthly_line_items": (accrual_run.monthly_line_items, accrual_run.MONTHLY_LINE_ITEMS_SQL),
+    "read_versions": (profile_run.read_versions, profile_run.READ_VERSIONS_SQL),
 }
 
 
