@@ -355,3 +355,23 @@ JOIN utility_details d ON d.utility_id = u.id
 WHERE d.utility_classification IN ('GENERATR', 'EPROFILE')
   AND p.interval_date BETWEEN d.start_date AND coalesce(d.end_date, DATE '2024-03-15')
 """
+
+FIRST_SITES_SQL = f"""
+WITH listing AS ({PROFILE_REGISTERS_SQL})
+SELECT identifier, suffix_id, stream_mapping, stream_class FROM listing
+WHERE identifier IN (SELECT DISTINCT identifier FROM listing ORDER BY identifier LIMIT 25)
+"""
+
+SEGMENT_INPUTS_SQL = f"""
+SELECT p.identifier, p.nmi_suffix, p.interval_date FROM site_day_profiles p
+WHERE p.interval_date >= DATE '2023-03-01' AND p.interval_date < DATE '2024-03-01'
+  AND (substr(p.nmi_suffix, 1, 1) IN ('E', 'B') OR p.nmi_suffix = '')
+  AND p.identifier NOT IN (SELECT identifier FROM ({AUTO_EXCLUSIONS_SQL}))
+"""
+
+PROCESSING_SUMMARY_SQL = f"""
+WITH sites AS (SELECT DISTINCT identifier FROM ({PROFILE_REGISTERS_SQL}))
+SELECT s.identifier, DATE '2023-03-01' AS interval_date,
+       (SELECT count(*) FROM site_day_profiles p WHERE p.identifier = s.identifier) AS rows
+FROM sites s
+"""

@@ -27,6 +27,7 @@ CASES = {
     "export_table_chunks": (accrual_run.export_table_chunks, accrual_run.EXPORT_TABLE_CHUNKS_SQL),
     "monthly_line_items": (accrual_run.monthly_line_items, accrual_run.MONTHLY_LINE_ITEMS_SQL),
     "read_versions": (profile_run.read_versions, profile_run.READ_VERSIONS_SQL),
+    "first_sites": (profile_run.first_sites, profile_run.FIRST_SITES_SQL),
 }
 
 
