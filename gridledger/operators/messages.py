@@ -12,6 +12,8 @@ Batch and streaming share these definitions; the streaming form lives in
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,34 +31,52 @@ ENTRY = T.StructType([
 ENVELOPE = T.StructType([*ENTRY.fields, T.StructField("entries", T.ArrayType(ENTRY))])
 
 
-def accept_redeliveries(times_and_ids, seconds: int = DEDUPE_SECONDS):
-    """Fold over one message's deliveries sorted by (received_at, delivery_id).
+def accept_in_order(seconds: int = DEDUPE_SECONDS):
+    """The per-partition pass that accepts deliveries arriving sorted by key, time and id.
 
-    A delivery is accepted when the last accepted one is at least ``seconds``
-    older; dropped deliveries do not restart the interval.  Returns the array
-    of accepted delivery ids.
+    It reads Arrow batches of (event_source, message_id, received_us - the
+    receive time in microseconds since the epoch, free of any time zone -
+    delivery_id) and yields accepted delivery ids, carrying only the current
+    key and its last accepted time from row to row and batch to batch, so a
+    message delivered any number of times costs linear time and constant
+    memory.  Built in a closure so that executors receive it by value.
     """
-    init = F.struct(F.lit(None).cast("timestamp").alias("last"),
-                    F.array().cast(T.ArrayType(T.LongType())).alias("ids"))
-
-    def step(acc, d):
-        ok = acc["last"].isNull() | (d["received_at"] >= acc["last"] + F.make_dt_interval(secs=F.lit(seconds)))
-        return F.struct(F.when(ok, d["received_at"]).otherwise(acc["last"]).alias("last"),
-                        F.when(ok, F.array_append(acc["ids"], d["delivery_id"])).otherwise(acc["ids"]).alias("ids"))
-
-    return F.aggregate(times_and_ids, init, step)["ids"]
+    gap = np.int64(seconds) * np.int64(1_000_000)
+
+    def accept(batches):
+        last_key, last_time = None, None
+        for b in batches:
+            sources = b["event_source"].to_numpy(dtype=object)
+            messages = b["message_id"].to_numpy(dtype=object)
+            times = b["received_us"].to_numpy(dtype=np.int64)
+            ids = b["delivery_id"].to_numpy(dtype=np.int64)
+            keep = np.zeros(len(b), dtype=bool)
+            for i in range(len(b)):
+                key = (sources[i], messages[i])
+                if key != last_key:
+                    last_key, last_time = key, None
+                if last_time is None or times[i] >= last_time + gap:
+                    last_time = times[i]
+                    keep[i] = True
+            yield pd.DataFrame({"delivery_id": ids[keep]})
+
+    return accept
 
 
 def dedupe_messages(feed: DataFrame, seconds: int = DEDUPE_SECONDS) -> DataFrame:
     """Accepted deliveries: a repeat of (source, message id) within ``seconds`` of the last accepted copy is dropped.
 
-    Deliveries are grouped per message: the group holds one message's
-    redeliveries, which the queue's receive limit bounds, never a share of
-    the feed.
+    Acceptance is a fold in time order per message.  Deliveries are
+    hash-partitioned by (source, message id) and sorted within partitions
+    (a spillable sort), then one pass per partition applies the fold
+    (:func:`accept_in_order`).  No message's deliveries are ever gathered
+    into one row or held in memory together, however often it is redelivered.
     """
-    per_message = (feed.groupBy("event_source", "message_id")
-                   .agg(F.array_sort(F.collect_list(F.struct("received_at", "delivery_id"))).alias("_d")))
-    accepted = per_message.select(F.explode(accept_redeliveries(F.col("_d"), seconds)).alias("delivery_id"))
+    key = ["event_source", "message_id"]
+    ordered = (feed.select(*key, F.unix_micros("received_at").alias("received_us"), "delivery_id")
+               .repartition(*key)
+               .sortWithinPartitions(*key, "received_us", "delivery_id"))
+    accepted = ordered.mapInPandas(accept_in_order(seconds), "delivery_id long")
     return feed.join(accepted, "delivery_id", "left_semi")
 
 
