@@ -44,14 +44,19 @@ def exclusions_for(t: Tables, profiles: DataFrame, window: RunWindow = MONTHLY_R
     return seg.auto_exclusions(profiles, t.utilities, t.utility_details, window)
 
 
+# Profile columns the exclusions, inputs, tagging and aggregation read.
+SEGMENT_PROFILE_COLUMNS = ("identifier", "nmi_suffix", "interval_date", "slot_values", "slot_qualities")
+
+
 def segment_input_profiles(t: Tables, window: RunWindow = MONTHLY_RUN, with_tni: bool = False) -> DataFrame:
     """Window profiles on E/B channels, without excluded sites, tagged with their segment.
 
     The profiles feed both the exclusions and the inputs; they are cut from
     their lineage (checkpointed) when the cluster names a checkpoint folder,
-    so the items are decoded once.
+    so the items are decoded once.  Only the columns the segment steps read
+    are kept before the checkpoint, which column pruning cannot see through.
     """
-    profiles = cut_lineage(site_day_profiles_for(t, window))
+    profiles = cut_lineage(site_day_profiles_for(t, window).select(*SEGMENT_PROFILE_COLUMNS))
     inputs = seg.segment_inputs(profiles, exclusions_for(t, profiles, window), window)
     tni = seg.listing_tni(listing_for(t, window)) if with_tni else None
     return seg.tag_segments(inputs, t.utilities, t.meter_registers, tni)
