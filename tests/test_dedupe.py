@@ -39,3 +39,22 @@ def test_a_message_redelivered_many_times_spans_batches(spark):
                                        "received_at timestamp, receive_count int, body string")
     got = sorted(r.delivery_id for r in msg.dedupe_messages(feed).collect())
     assert got == list(range(0, 30000, 3))
+
+
+def test_gaps_are_measured_in_real_time_across_a_daylight_saving_change(spark):
+    # Made-up feed around the end of daylight saving in Sydney (2024-04-07 03:00 local becomes 02:00):
+    # 90 seconds apart in real time, though the local clock reads about an hour apart.
+    from gridledger.operators import messages as msg
+    utc = dt.timezone.utc
+    times = [dt.datetime(2024, 4, 6, 15, 59, 30, tzinfo=utc), dt.datetime(2024, 4, 6, 16, 1, 0, tzinfo=utc),
+             dt.datetime(2024, 4, 6, 16, 2, 0, tzinfo=utc)]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Australia/Sydney")
+    try:
+        feed = spark.createDataFrame([(i + 1, "m-1", "queue", t) for i, t in enumerate(times)],
+                                     "delivery_id long, message_id string, event_source string, "
+                                     "received_at timestamp")
+        got = sorted(r.delivery_id for r in msg.dedupe_messages(feed).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [1, 3]
