@@ -454,3 +454,24 @@ def test_replacing_a_slice_leaves_other_runs(spark, scratch_dir):
 def test_run_window_type_is_half_open():
     w = RunWindow(dt.date(2024, 3, 15), dt.date(2023, 3, 1), dt.date(2024, 3, 1), dt.datetime(2024, 3, 15))
     assert w.end_inclusive == dt.date(2024, 2, 29) and w.start_key == "20230301"
+
+
+def test_written_estimate_files_round_trip_byte_for_byte(spark, scratch_dir):
+    import base64
+    import hashlib
+    values = [D(n) / 10 for n in range(1, 49)]
+    g = _gaps(spark, [(D("1.1"), 0, 24), (D("1.2"), 24, 48)], values)
+    g = g.unionByName(g.withColumn("nmi", F.lit("9876543210")))
+    sites = _sites(spark).unionByName(_sites(spark).withColumn("identifier", F.lit("9876543210")))
+    files, _ = nem12.build_files(g, sites, NOW, "2023-10-01", "P1", "P1")
+    expected = {r.file_name: r for r in files.collect()}
+    assert len(expected) == 2
+    nem12.write_files(files, scratch_dir)
+    # A local file system keeps a hidden checksum file beside each written file.
+    assert sorted(n for n in os.listdir(scratch_dir) if not n.startswith(".")) == sorted(expected)
+    for name, r in expected.items():
+        with open(os.path.join(scratch_dir, name), "rb") as fh:
+            data = fh.read()
+        assert data == r.content.encode("utf-8")
+        assert base64.b64encode(hashlib.md5(data).digest()).decode() == r.content_md5
+        assert len(data) == r.content_length
