@@ -17,8 +17,6 @@ ANSI mode never aborts a job on one bad item.
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -106,15 +104,13 @@ def unpack_unsigned_batches():
     return unpack
 
 
-@functools.cache
-def _unpack_udf():
-    # Built on first use: declaring an Arrow UDF needs an active session.
-    return F.arrow_udf(unpack_unsigned_batches(), "array<decimal(20,0)>")
-
-
 def unpack_unsigned(data: Column, n: Column, width: Column) -> Column:
-    """Column form of :func:`unpack_unsigned_batches`, evaluated on Arrow batches."""
-    return _unpack_udf()(data, n, width)
+    """Column form of :func:`unpack_unsigned_batches`, evaluated on Arrow batches.
+
+    The UDF is declared at each use (declaring one needs an active session),
+    so it never outlives the session it was made for.
+    """
+    return F.arrow_udf(unpack_unsigned_batches(), "array<decimal(20,0)>")(data, n, width)
 
 
 def decode_values(data: Column, n: Column, width: Column, scale: Column) -> Column:
