@@ -43,7 +43,7 @@ def word_encoder(tokenizer_json: str):
         whole = tokenizer.encode(" ".join(parts), add_special_tokens=False)
         return np.array(whole.ids, np.int64), np.bincount(np.array(whole.word_ids, np.int64), minlength=len(parts))
 
-    table = WordTable(encode_plain)
+    table = WordTable(encode_plain, most=600_000)
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         plain = np.array([PLAIN_WORD.fullmatch(w) is not None for w in words], bool)
@@ -63,7 +63,7 @@ def word_encoder(tokenizer_json: str):
 def pieces_of(text: Column, tokenizer_json: str, end_id: int, window: int) -> Column:
     """A text's token ids and ``end_id``, cut into windows and a rest; ``ids`` are little-endian unsigned 32-bit integers."""
     def make():
-        table = WordTable(word_encoder(tokenizer_json))
+        table = WordTable(word_encoder(tokenizer_json), most=300_000)
 
         def work(texts: pa.Array) -> pa.Array:
             words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
@@ -82,7 +82,7 @@ def pieces_of(text: Column, tokenizer_json: str, end_id: int, window: int) -> Co
 
         return work
 
-    return batch_udf(make, PIECES, 8 << 20)(text)
+    return batch_udf(make, PIECES, 2 << 20)(text)
 
 
 def least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -55,6 +55,7 @@ def batch_udf(make: Callable[[], Callable[[pa.Array], pa.Array]], returns: str,
         work = make()
         for batch in batches:
             yield pa.concat_arrays([work(part) for part in slices(batch, size)])
+        pa.default_memory_pool().release_unused()  # the worker process goes on to other tasks
 
     return F.arrow_udf(run, returns)
 
@@ -110,7 +111,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 class WordTable:
     """Integer sequences of words: each word is encoded once per task, then found by array indexing."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 1_500_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 600_000):
         self.encode, self.most = encode, most
         self.clear()
 
