@@ -167,7 +167,7 @@ def encode(text: Column, ranks: bytes, pattern: str = PATTERN) -> Column:
             ids, lengths = words.look_up(pa.array([w for p in parts for w in p], pa.string()))
             return ids, sums(lengths, np.cumsum([0, *map(len, parts)]))
 
-        table = WordTable(encode_chunks)
+        table = WordTable(encode_chunks, most=300_000)
 
         def work(texts: pa.Array) -> pa.Array:
             # A match holds a space only at its start or among other white space, so a text may be cut before
@@ -183,7 +183,7 @@ def encode(text: Column, ranks: bytes, pattern: str = PATTERN) -> Column:
 
         return work
 
-    return batch_udf(make, "binary", 4 << 20)(text)
+    return batch_udf(make, "binary", 2 << 20)(text)
 
 
 def decode(ids: Column, ranks: bytes) -> Column:
