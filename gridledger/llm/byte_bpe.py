@@ -146,7 +146,7 @@ def encode_words(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray
                 lengths[i] = len(ids)
                 parts.append((np.array([i]), ids))
         elif size:
-            for some in np.array_split(own, -(-len(own) * size // (1 << 22))):
+            for some in np.array_split(own, -(-len(own) * size // (1 << 19))):
                 ids, lengths[some] = merge_rows(data[starts[some][:, None] + np.arange(size)], vocabulary)
                 parts.append((some, ids[ids >= 0]))
     flat, ends = np.empty(int(lengths.sum()), np.int64), np.cumsum(lengths)

@@ -40,10 +40,15 @@ def word_encoder(tokenizer_json: str):
         return np.fromiter(chain.from_iterable(found), np.int64, int(lengths.sum())), lengths
 
     def encode_plain(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        whole = tokenizer.encode(" ".join(parts), add_special_tokens=False)
-        return np.array(whole.ids, np.int64), np.bincount(np.array(whole.word_ids, np.int64), minlength=len(parts))
+        ids, lengths = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for low in range(0, len(parts), 16384):  # the library keeps much more than the ids of a call
+            some = parts[low:low + 16384]
+            whole = tokenizer.encode(" ".join(some), add_special_tokens=False)
+            ids.append(np.array(whole.ids, np.int64))
+            lengths.append(np.bincount(np.array(whole.word_ids, np.int64), minlength=len(some)))
+        return np.concatenate(ids), np.concatenate(lengths)
 
-    table = WordTable(encode_plain, most=600_000)
+    table = WordTable(encode_plain, most=400_000)
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         plain = np.array([PLAIN_WORD.fullmatch(w) is not None for w in words], bool)
@@ -82,7 +87,7 @@ def pieces_of(text: Column, tokenizer_json: str, end_id: int, window: int) -> Co
 
         return work
 
-    return batch_udf(make, PIECES, 2 << 20)(text)
+    return batch_udf(make, PIECES, 4 << 20)(text)
 
 
 def least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
