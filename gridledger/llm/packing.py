@@ -130,7 +130,7 @@ def combinations(units: int, depth: int) -> list[tuple[int, ...]]:
     return list(fill(units, units, depth))
 
 
-def plan_windows(counts: dict[int, int], window: int, unit: int = 32, depth: int = 3) -> list[tuple[int, tuple[int, ...]]]:
+def plan_windows(counts: dict[int, int], window: int, depth: int = 3) -> list[tuple[int, tuple[int, ...]]]:
     """How to fill windows with pieces of the given lengths: (number of windows, lengths in each).
 
     ``counts`` maps a length to its number of pieces, so the plan takes the same
@@ -139,6 +139,7 @@ def plan_windows(counts: dict[int, int], window: int, unit: int = 32, depth: int
     histogram and rounded.  Pieces left over go, longest first, into the
     smallest gap that holds them.
     """
+    unit = max(1, window // 128)
     left = {n: c for n, c in counts.items() if c}
     full = [(left.pop(window), (window,))] if window in left else []
     lengths = defaultdict(list)

@@ -123,7 +123,7 @@ def fit_scorer(rows: list[np.ndarray], unfit: np.ndarray, cells: int, passes: in
     weights, speed = np.zeros(cells), np.full(cells, 1e-6)
     sizes = np.fromiter(map(len, rows), np.int64, len(rows))
     order = np.random.default_rng(0)
-    for _ in range(passes):
+    for _ in range(passes if rows else 0):
         for batch in np.array_split(order.permutation(len(rows)), max(1, len(rows) // 64)):
             cell, n = np.concatenate([rows[i] for i in batch]), sizes[batch]
             owner, value = np.repeat(np.arange(len(batch)), n), feature_values(np.cumsum([0, *n]))
