@@ -179,8 +179,8 @@ def resample_values(values: Column, n: Column) -> Column:
 
     def coarser(j):
         k = (F.lit(SLOTS) / n).cast("int")
-        v = F.element_at(values, (j / k).cast("int") + 1).cast("decimal(28,10)")
-        part = (v / k.cast("decimal(2,0)")).cast("decimal(28,10)")
+        v = F.element_at(values, (j / k).cast("int") + 1).cast("decimal(31,10)")
+        part = (v / k.cast("decimal(2,0)")).cast("decimal(31,10)")
         last = (v - part * (k - 1).cast("decimal(2,0)")).cast(DEC)
         return F.when(j % k == k - 1, last).otherwise(part)
 

@@ -232,24 +232,41 @@ def band_slot_shares(tariffs: DataFrame) -> DataFrame:
     return won.groupBy("id").agg((F.count(F.lit(1)) / F.lit(SLOTS)).alias("share"))
 
 
+def daily_billed_usage(reads: DataFrame, registers: DataFrame, window, first_days: int = 91) -> DataFrame:
+    """Average billed usage per day of each account, from current billed reads.
+
+    A read of an interval register covers its own day.  A read of a basic register
+    covers the days since the read before it; the first one, whose start is not
+    known, counts as ``first_days``, a quarter.
+    """
+    register = Window.partitionBy("account_id", "meter_register_id", "time_set_id").orderBy("read_date")
+    kinds = registers.select(F.col("id").alias("meter_register_id"), (F.col("meter_installation_type") == "BASIC").alias("_basic"))
+    covered = F.coalesce(F.datediff("read_date", F.lag("read_date").over(register)), F.lit(first_days))
+    spread = (reads.join(kinds, "meter_register_id", "left")
+              .withColumn("_days", F.when(F.col("_basic"), covered).otherwise(1))
+              .filter((F.col("read_date") >= F.lit(window.start_inclusive)) & (F.col("read_date") < F.lit(window.end_exclusive))))
+    return (spread.groupBy("account_id", "meter_register_id", "time_set_id")
+            .agg((F.sum("read_value") / F.sum("_days")).alias("_daily"))
+            .groupBy("account_id").agg(F.sum("_daily").cast("decimal(38,8)").alias("daily_usage")))
+
+
 def price_unbilled_usage(unbilled: DataFrame, account_utilities: DataFrame, utilities: DataFrame,
                          registers: DataFrame, billed: DataFrame, tariffs: DataFrame, window,
                          min_days: int = 1) -> DataFrame:
     """Usage and daily accrual lines for each account's unbilled days at the tariffs in effect.
 
-    Estimated usage per day is the account's average daily current billed
-    usage in the window.  A usage line per band: usage x band share x rate;
+    Estimated usage per day is the sum over the account's registers of their
+    average daily billed usage in the window (:func:`daily_billed_usage`).  An
+    account with several sites is priced once, at its first site.  A usage line per band: usage x band share x rate;
     a daily line: days x the daily rate.  Ranges shorter than ``min_days`` are
     skipped.
     """
-    reads = rec.latest_billed_reads(billed).filter(
-        (F.col("read_date") >= F.lit(window.start_inclusive)) & (F.col("read_date") < F.lit(window.end_exclusive)))
-    daily_usage = (reads.groupBy("account_id")
-                   .agg((F.sum("read_value") / F.count_distinct("read_date")).cast("decimal(38,8)").alias("daily_usage")))
+    daily_usage = daily_billed_usage(rec.latest_billed_reads(billed), registers, window)
     time_sets = (registers.filter(F.col("time_set_id").isNotNull())
                  .join(account_utilities.select("account_id", "utility_id"), "utility_id")
                  .groupBy("account_id").agg(F.min("time_set_id").alias("time_set_id")))
-    site = account_utilities.join(utilities.select(F.col("id").alias("utility_id"), "jurisdiction_name"), "utility_id")
+    site = (account_utilities.join(utilities.select(F.col("id").alias("utility_id"), "jurisdiction_name"), "utility_id")
+            .groupBy("account_id").agg(F.min_by("jurisdiction_name", "utility_id").alias("jurisdiction_name")))
     days = (unbilled.filter(F.datediff("end_exclusive", "start_inclusive") >= min_days)
             .join(site.select("account_id", "jurisdiction_name"), "account_id")
             .join(time_sets, "account_id", "left")

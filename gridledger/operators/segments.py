@@ -162,7 +162,7 @@ def segment_identifier(with_tni: bool = False):
         F.concat_ws("|", F.col("jurisdiction_name"), F.col("tni_name"), F.col("res_bus"), F.col("stream_type")))
 
 
-def distinct_sites(tagged: DataFrame, keys=SEGMENT_KEY, rsd: float = 0.02) -> DataFrame:
+def distinct_sites(tagged: DataFrame, keys=SEGMENT_KEY, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct sites per segment-day (HyperLogLog++, mergeable map-side)."""
     return tagged.groupBy(*keys).agg(F.approx_count_distinct("identifier", rsd).cast("double").alias("sites"))
 

@@ -10,6 +10,9 @@ cut by checkpointing into the folder that the cluster names in
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
@@ -35,18 +38,28 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return value or None
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder; a local session without one uses a new temporary folder, a cluster must name one."""
+    folder = spark.sparkContext.getCheckpointDir() or checkpoint_dir(spark)
+    if folder:
+        return folder.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return tempfile.mkdtemp(prefix="gridledger-")
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """The path of a new folder for one run's files, below the shared folder."""
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` into the shared checkpoint folder when one is set.
+    """Compute ``df`` once and keep it in the shared checkpoint folder.
 
-    A reliable checkpoint survives the loss of the executors that computed
-    it, unlike a local one.  Without a configured folder the plan is
-    returned unchanged and Spark recomputes lost partitions from lineage.
+    A reliable checkpoint survives the loss of the executors that computed it,
+    unlike a local one, and later steps all see the same rows in the same order.
     """
-    spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if not folder:
-        return df
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(folder)
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint(eager=True)

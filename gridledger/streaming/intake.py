@@ -7,17 +7,15 @@ micro-batch is written to folders named by its batch id, so a batch that is
 replayed after a failure overwrites its own output: restarting from the
 checkpoint neither repeats nor loses entries.
 
-State per message is only the time of its last accepted delivery and is
-dropped once the event-time watermark passes that time plus the dedupe
-interval, so state stays bounded by the messages of the last two minutes.
+State per message is the times of its accepted deliveries, a few bytes.  It does
+not expire, so deliveries count however late or out of order they come; a new
+checkpoint folder starts with empty state.
 """
 
 from __future__ import annotations
 
 import os
 import sys
-import tempfile
-import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -28,11 +26,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gridledger.operators import messages as msg
-from gridledger.session import checkpoint_dir
+from gridledger.session import work_folder
 from gridledger.sources.tables import SCHEMAS
 
 DELIVERY = SCHEMAS["site_messages"]
-STATE = T.StructType([T.StructField("last_accepted", T.TimestampType())])
+STATE = T.StructType([T.StructField("accepted_us", T.ArrayType(T.LongType()))])
 DEDUPE_SECONDS = msg.DEDUPE_SECONDS
 
 # Python workers receive the stateful function by value, so executors need
@@ -41,33 +39,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _accept(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Accept deliveries of one message at least the dedupe interval after the last accepted one."""
-    interval = pd.Timedelta(seconds=DEDUPE_SECONDS)
-    if state.hasTimedOut:
-        state.remove()
-        return
-    last = state.get[0] if state.exists else None
-    last = pd.Timestamp(last) if last is not None else None
-    frames = [b for b in batches]
-    if not frames:
-        return
-    rows = pd.concat(frames).sort_values(["received_at", "delivery_id"])
+    """Accept deliveries of one message that are at least the dedupe interval away from every accepted one."""
+    rows = pd.concat(list(batches)).sort_values(["received_at", "delivery_id"])
+    accepted = list(state.get[0]) if state.exists else []
     keep = []
-    for t in rows["received_at"]:
-        ok = last is None or t >= last + interval
-        keep.append(ok)
-        if ok:
-            last = t
-    state.update((last.to_pydatetime(),))
-    state.setTimeoutTimestamp(int((last + interval).timestamp() * 1000))
+    for t in rows["received_at"].astype("datetime64[us]").astype("int64"):
+        keep.append(all(abs(t - other) >= DEDUPE_SECONDS * 1_000_000 for other in accepted))
+        if keep[-1]:
+            accepted.append(int(t))
+    state.update((accepted,))
     yield rows[keep]
 
 
-def accepted_deliveries(stream: DataFrame, watermark: str = "2 minutes") -> DataFrame:
-    """Streaming form of :func:`gridledger.operators.messages.dedupe_messages`."""
-    return (stream.withWatermark("received_at", watermark)
-            .groupBy("event_source", "message_id")
-            .applyInPandasWithState(_accept, DELIVERY, STATE, "append", GroupStateTimeout.EventTimeTimeout))
+def accepted_deliveries(stream: DataFrame) -> DataFrame:
+    """Streaming form of :func:`gridledger.operators.messages.dedupe_messages`.
+
+    There is no watermark, which would drop late deliveries without a trace.
+    """
+    return (stream.groupBy("event_source", "message_id")
+            .applyInPandasWithState(_accept, DELIVERY, STATE, "append", GroupStateTimeout.NoTimeout))
 
 
 def _write_batch(out_dir: str):
@@ -105,23 +95,9 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.json(f"{out_dir}/quarantine")
 
 
-def _work_folder(spark: SparkSession) -> str:
-    """A fresh folder for one intake run under the cluster's shared checkpoint folder.
-
-    Without a configured checkpoint folder, a local session uses a new
-    temporary folder; a cluster session must name one.
-    """
-    base = checkpoint_dir(spark)
-    if base:
-        return f"{base.rstrip('/')}/intake-{uuid.uuid4().hex}"
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.mkdtemp(prefix="intake-")
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming intake")
-
-
 def site_message_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted work entries of the message feed, processed as a stream with checkpoints."""
-    work = _work_folder(spark)
+    work = work_folder(spark, "intake")
     # A glob, so that a single-file table is read as a file source.
     source = os.path.join(tables_dir.rstrip("/"), "site_messages.parque[t]")
     run_intake(spark, source, f"{work}/out", f"{work}/checkpoint")
