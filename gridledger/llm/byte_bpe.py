@@ -160,14 +160,14 @@ def encode(text: Column, ranks: bytes, pattern: str = PATTERN) -> Column:
     """The token ids of a text as little-endian unsigned 32-bit integers, without special tokens."""
     def make():
         vocabulary, split = read_vocabulary(ranks), regex.compile(pattern)
-        words = WordTable(lambda new: encode_words([w.encode() for w in new], vocabulary))
+        words = WordTable(lambda new: encode_words([w.encode() for w in new], vocabulary), most=200_000)
 
         def encode_chunks(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
             parts = [split.findall(c) for c in chunks]
             ids, lengths = words.look_up(pa.array([w for p in parts for w in p], pa.string()))
             return ids, sums(lengths, np.cumsum([0, *map(len, parts)]))
 
-        table = WordTable(encode_chunks, most=300_000)
+        table = WordTable(encode_chunks, most=150_000)
 
         def work(texts: pa.Array) -> pa.Array:
             # A match holds a space only at its start or among other white space, so a text may be cut before

@@ -1,5 +1,6 @@
 """Helpers that several corpus operators share."""
 
+import gc
 import tempfile
 from collections.abc import Callable, Iterator
 
@@ -55,7 +56,9 @@ def batch_udf(make: Callable[[], Callable[[pa.Array], pa.Array]], returns: str,
         work = make()
         for batch in batches:
             yield pa.concat_arrays([work(part) for part in slices(batch, size)])
-        pa.default_memory_pool().release_unused()  # the worker process goes on to other tasks
+        del work
+        gc.collect()  # the worker process goes on to other tasks, with caches of their own
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, returns)
 
