@@ -83,7 +83,8 @@ def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = credentials.find_secrets(table(spark, tables_dir, "documents"))
     strong = [kind for kind, *_ in credentials.STRONG]
     base = F.filter("spans", lambda s: s["kind"].isin(strong))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in strong]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in strong]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
