@@ -117,13 +117,23 @@ def decode_values(data: Column, n: Column, width: Column, scale: Column) -> Colu
     """Unpack ``n`` little-endian unsigned integers of ``width`` bytes, divided by ``10**scale``.
 
     The integers come from :func:`unpack_unsigned`; each is scaled by
-    multiplying with ``10 ** -scale``, built once per item.
+    multiplying with ``10 ** -scale``, built once per item.  Scales outside 0 to
+    18 are rare and go through exponent notation.  A value with more than 20
+    digits before the point becomes null.
     """
-    ok = n.isNotNull() & width.isNotNull() & scale.isNotNull() & (scale >= 0) & (scale <= 18)
+    ok = n.isNotNull() & width.isNotNull() & scale.isNotNull()
+    usual = F.when(scale.between(0, 18), scale)
     # 10 ** -scale, exact for scales up to 18.
-    power = F.concat(F.lit("0."), F.repeat(F.lit("0"), scale), F.lit("1")).cast("decimal(20,19)") * F.lit(10)
-    packed = F.struct(unpack_unsigned(data, n, width).alias("r"), power.cast("decimal(19,18)").alias("p"))
-    return F.when(ok, let(packed, lambda p: F.transform(p["r"], lambda v: (v * p["p"]).cast(DEC))))
+    power = F.concat(F.lit("0."), F.repeat(F.lit("0"), usual), F.lit("1")).cast("decimal(20,19)") * F.lit(10)
+    # Beyond these bounds every value is 0 or too large.
+    exponent = F.concat(F.lit("E"), (-F.greatest(F.lit(-40), F.least(scale, F.lit(60)))).cast("string"))
+    packed = F.struct(unpack_unsigned(data, n, width).alias("r"), power.cast("decimal(19,18)").alias("p"), exponent.alias("e"))
+
+    def scaled(p):
+        return F.transform(p["r"], lambda v: F.when(p["p"].isNotNull(), (v * p["p"]).cast(DEC)).otherwise(
+            F.concat(v.cast("string"), p["e"]).try_cast("decimal(30,10)").cast(DEC)))
+
+    return F.when(ok, let(packed, scaled))
 
 
 def parse_ranges(qm: Column, si: Column, ei: Column) -> Column:

@@ -72,10 +72,29 @@ def sites_needing_estimates(unbilled: DataFrame, account_utilities: DataFrame, r
                                        F.max("end_exclusive").alias("end_exclusive")))
 
 
+def pending_items(accounts: DataFrame, links: DataFrame, utilities: DataFrame, finished: DataFrame, window) -> DataFrame:
+    """Site ranges still to prepare: ``PREP``, or ``SKIP`` with a reason when a range starts after it ends.
+
+    An item covers an account's days at one site within the window.  Sites in
+    ``finished`` (column ``identifier``) have none left.
+    """
+    start = F.greatest("open_date", F.lit(window.start_inclusive))
+    end = F.least(F.date_add("close_date", 1), F.lit(window.end_exclusive))  # an open account has no closing date
+    reversed_range = F.col("start_inclusive") > F.col("end_exclusive")
+    return (links.select("account_id", "utility_id")
+            .join(accounts.select(F.col("id").alias("account_id"), "open_date", "close_date"), "account_id")
+            .join(utilities.select(F.col("id").alias("utility_id"), "identifier"), "utility_id")
+            .select("identifier", start.alias("start_inclusive"), end.alias("end_exclusive")).distinct()
+            .join(finished.select("identifier"), "identifier", "left_anti")
+            .withColumn("status", F.when(reversed_range, "SKIP").otherwise("PREP"))
+            .withColumn("reason", F.when(reversed_range, "Start date after end date")))
+
+
 def register_segments(registers: DataFrame, utilities: DataFrame) -> DataFrame:
     """Each register with its site and the segment whose profile shapes its estimates."""
-    c = regs.classify_registers(registers, utilities)
-    stream = F.coalesce(F.nullif(F.col("stream_mapping"), F.lit("")), F.col("stream_class"))
+    streams = regs.site_suffix_streams(registers, utilities).withColumnRenamed("stream_mapping", "_mapping")
+    c = regs.classify_registers(registers, utilities).join(streams, ["identifier", "suffix_id"], "left")
+    stream = regs.profile_stream_type(F.col("suffix_id"), F.col("_mapping"))
     return c.select(F.col("id").alias("meter_register_id"), "utility_id", "identifier", "meter_id",
                     "meter_serial", "meter_installation_type", "suffix_id", "register_id", "unit_of_measure",
                     "time_set_id", "jurisdiction_name", "res_bus", stream.alias("stream_type"))
@@ -142,7 +161,9 @@ def missing_periods(sites: DataFrame, registers: DataFrame, utilities: DataFrame
 
     Each gap row carries the register, the segment profile of the day and, for
     each band of the register's time set that applies that day, its scalar and
-    slot range; a register-day without bands gives one row with null band.
+    slot range; a register-day without bands gives one row with null band, and one
+    whose segment has no profile that day has null ``slot_values``.  A register that
+    several accounts used takes each band's scalar from the latest account.
     ``seq`` orders the rows of one site so a reading's rows are adjacent.
     """
     rs = register_segments(registers, utilities).join(
@@ -153,11 +174,12 @@ def missing_periods(sites: DataFrame, registers: DataFrame, utilities: DataFrame
     gaps = days.join(present, ["meter_register_id", "read_date"], "left_anti")
     segs = segments.select(*[F.col(c) for c in seg.SEGMENT_KEY[:3]], F.col("interval_date").alias("read_date"),
                            "slot_values", "segment_identifier")
-    gaps = gaps.join(segs, ["jurisdiction_name", "res_bus", "stream_type", "read_date"])
-    sc = scalars.select("meter_register_id", "time_set_id", "time_class_name", F.col("day_type").alias("band_day_type"),
-                        "start_row", "end_row", "scalar")
-    j = gaps.join(sc, ["meter_register_id", "time_set_id"], "left").filter(
-        F.col("band_day_type").isNull() | band_applies(F.col("band_day_type"), F.col("read_date")))
+    gaps = gaps.join(segs, ["jurisdiction_name", "res_bus", "stream_type", "read_date"], "left")
+    sc = (scalars.groupBy(F.col("meter_register_id").alias("_register"), F.col("time_set_id").alias("_set"), "time_class_name",
+                          F.col("day_type").alias("band_day_type"), "start_row", "end_row")
+          .agg(F.max_by("scalar", "account_id").alias("scalar")))
+    j = gaps.join(sc, (F.col("meter_register_id") == F.col("_register")) & (F.col("time_set_id") == F.col("_set"))
+                  & band_applies(F.col("band_day_type"), F.col("read_date")), "left")
     order = Window.partitionBy("identifier").orderBy("read_date", "suffix_id", "meter_serial", "register_id",
                                                     "unit_of_measure", "meter_register_id",
                                                     F.col("start_row").asc_nulls_first(), "time_class_name")
@@ -341,17 +363,25 @@ def macro_profile(segments: DataFrame) -> DataFrame:
 
 
 def gas_profile(billed: DataFrame, accounts: DataFrame, account_utilities: DataFrame, utilities: DataFrame,
-                window) -> DataFrame:
-    """Mean daily billed gas usage per jurisdiction, class and day, as stream ``GAS`` of the fixed gas run."""
+                window, first_days: int = 91) -> DataFrame:
+    """Mean daily billed gas usage per jurisdiction, class and day, as stream ``GAS`` of the fixed gas run.
+
+    A read is spread evenly over the days since the one before it; the first read of
+    a register counts as ``first_days``, a quarter.
+    """
     gas_accounts = accounts.filter(F.upper("service_type") == "GAS").select(F.col("id").alias("account_id"))
     sites = (account_utilities.join(gas_accounts, "account_id", "left_semi")
              .join(utilities.select(F.col("id").alias("utility_id"), "identifier", "jurisdiction_name",
                                     regs.res_bus(F.col("cust_class_code")).alias("res_bus")), "utility_id"))
-    reads = rec.latest_billed_reads(billed).filter(
-        (F.col("read_date") >= F.lit(window.start_inclusive)) & (F.col("read_date") < F.lit(window.end_exclusive)))
+    register = Window.partitionBy("account_id", "meter_register_id", "time_set_id").orderBy("read_date", "id")
+    covered = F.greatest(F.coalesce(F.datediff("read_date", F.lag("read_date").over(register)), F.lit(first_days)), F.lit(1))
+    reads = (rec.latest_billed_reads(billed).join(gas_accounts, "account_id", "left_semi").withColumn("_days", covered)
+             .select("account_id", (F.col("read_value") / F.col("_days")).alias("daily"),
+                     F.explode(F.sequence(F.date_sub("read_date", F.col("_days") - 1), "read_date")).alias("read_date"))
+             .filter((F.col("read_date") >= F.lit(window.start_inclusive)) & (F.col("read_date") < F.lit(window.end_exclusive))))
     per_site = (reads.join(sites.select("account_id", "identifier", "jurisdiction_name", "res_bus"), "account_id")
                 .groupBy("identifier", "jurisdiction_name", "res_bus", "read_date")
-                .agg(F.sum("read_value").alias("volume")))
+                .agg(F.sum("daily").alias("volume")))
     return (per_site.groupBy("jurisdiction_name", "res_bus", F.col("read_date").alias("interval_date"))
             .agg(F.round(F.avg("volume"), 6).cast("decimal(20,6)").alias("value"),
                  F.count(F.lit(1)).alias("sites"))

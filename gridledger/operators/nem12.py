@@ -156,6 +156,7 @@ def nem12_outcomes(sites: DataFrame, gaps: DataFrame, readings: DataFrame, files
 
     A site fails on its first invalid gap row (reason from validation, 0 rows
     written).  Passing sites are annotated ``No missing reads`` (no gap row),
+    ``Some days have no profile data`` (a gap row without a segment profile),
     ``Some rows have negative profile data`` (a reading dropped as negative)
     or ``All rows are zero values`` (no positive reading, no other reason).
     A file exists only for a passing site with at least one written reading.
@@ -163,7 +164,7 @@ def nem12_outcomes(sites: DataFrame, gaps: DataFrame, readings: DataFrame, files
     s = sites.select(F.col("identifier").alias("nmi"), F.col("start_inclusive").alias("nmi_range_start"),
                      "end_exclusive")
     counted = gaps.groupBy("nmi", "nmi_range_start").agg(
-        F.count(F.lit(1)).alias("rows_counted"),
+        F.count(F.lit(1)).alias("rows_counted"), F.count_if(F.col("slot_values").isNull()).alias("without_profile"),
         F.min_by(F.col("_reason"), F.when(F.col("_reason").isNotNull(), F.col("seq"))).alias("fail_reason"))
     judged = readings.groupBy("nmi", "nmi_range_start").agg(
         F.count_if(F.col("total") < 0).alias("negative"), F.count_if(F.col("total") > 0).alias("positive"))
@@ -173,6 +174,7 @@ def nem12_outcomes(sites: DataFrame, gaps: DataFrame, readings: DataFrame, files
     failed = F.col("fail_reason").isNotNull()
     reason = (F.when(failed, F.col("fail_reason"))
               .when(rows_counted == 0, "No missing reads")
+              .when(F.col("without_profile") > 0, "Some days have no profile data")
               .when(F.coalesce("negative", F.lit(0)) > 0, "Some rows have negative profile data")
               .when(F.coalesce("positive", F.lit(0)) == 0, "All rows are zero values"))
     written = F.when(failed, F.lit(0)).otherwise(F.coalesce("rows_written", F.lit(0)))
@@ -191,7 +193,7 @@ def build_files(gaps: DataFrame, sites: DataFrame, now: dt.datetime, run_date, f
     g = gaps.withColumnRenamed("start_inclusive", "nmi_range_start").withColumn("_reason", validation_reason())
     failing = g.filter(F.col("_reason").isNotNull()).select("nmi", "nmi_range_start").distinct()
     ok = g.join(failing, ["nmi", "nmi_range_start"], "left_anti")
-    readings = fold_readings(ok)
+    readings = fold_readings(ok.filter(F.col("slot_values").isNotNull()))
     lines = render_lines(readings, channel_configs(ok), now)
     files = assemble_files(lines, now, from_party, to_party)
     outcomes = nem12_outcomes(sites, g, readings, files, run_date, key_prefix)

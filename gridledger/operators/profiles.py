@@ -30,17 +30,25 @@ def _day(col: str):
     return F.to_date(F.try_to_timestamp(F.col(col), F.lit("yyyyMMdd")))
 
 
+def stored_slots(values):
+    """Slot values in the stored type, null where one does not fit."""
+    return F.transform(values, lambda v: v.try_cast(ENERGY))
+
+
+def stored_total(slots):
+    """The day total in the stored type, null when it or any slot does not fit."""
+    return codec.decimal_sum(slots, 8).try_cast(ENERGY)
+
+
 def profiles_from_items(items: DataFrame) -> DataFrame:
     """Profile rows of decoded winners that passed every check.
 
-    Slot values are stored as ``decimal(20,8)``; a winner whose values do not
-    fit is dropped here and reported by :func:`rejects_from_items`.
+    Slot values and their total are stored as ``decimal(20,8)``; a winner whose
+    values do not fit is dropped here and reported by :func:`rejects_from_items`.
     """
-    slots = F.transform(F.col("slot_values"), lambda v: v.try_cast(ENERGY))
-    d = (items.filter(F.col("reject_reason").isNull())
-         .withColumn("_slots", slots)
-         .filter(~F.exists(F.col("_slots"), lambda v: v.isNull())))
-    total = codec.decimal_sum(F.col("_slots"), 8).try_cast(ENERGY)
+    slots = stored_slots(F.col("slot_values"))
+    total = stored_total(F.col("_slots"))
+    d = items.filter(F.col("reject_reason").isNull()).withColumn("_slots", slots).filter(total.isNotNull())
     return d.select(
         F.col("ident").alias("identifier"),
         F.col("sufx").alias("nmi_suffix"),
@@ -63,7 +71,7 @@ def profiles_from_items(items: DataFrame) -> DataFrame:
 
 def rejects_from_items(items: DataFrame) -> DataFrame:
     """Winners that give no profile, with the first reason (``value_overflow`` last)."""
-    overflow = F.exists(F.col("slot_values"), lambda v: v.try_cast(ENERGY).isNull())
+    overflow = stored_total(stored_slots(F.col("slot_values"))).isNull()
     reason = F.coalesce(F.col("reject_reason"), F.when(overflow, F.lit("value_overflow")))
     return (items.withColumn("reason", reason).filter(F.col("reason").isNotNull())
             .select("read_id", "ident", "sufx", "idate", "reason"))
@@ -101,3 +109,19 @@ def insert_missing(existing: DataFrame, new: DataFrame, keys=PROFILE_KEY) -> Dat
     """
     fresh = new.dropDuplicates(list(keys)).join(existing.select(*keys), list(keys), "left_anti")
     return existing.unionByName(fresh)
+
+
+def restatements(items: DataFrame) -> DataFrame:
+    """Site-days whose profile was added, removed or changed, from the decoded winners before and after.
+
+    ``items`` come from :func:`gridledger.operators.reads.restated_winners`.  A newer
+    version with the same unit, values and flags is no restatement.
+    """
+    compared = ("unit_of_measure", "slot_values", "slot_qualities")
+    before, after = (profiles_from_items(side).select(*PROFILE_KEY, F.struct(*compared).alias(name),
+                                                      F.col("total_interval_value").alias(f"{name}_total"))
+                     for name, side in (("before", items.filter("superseded")), ("after", items.filter("NOT superseded"))))
+    change = (F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed")
+              .when(~F.col("before").eqNullSafe(F.col("after")), "changed"))
+    return (before.join(after, list(PROFILE_KEY), "full").withColumn("change", change).filter(F.col("change").isNotNull())
+            .select(*PROFILE_KEY, "change", "before_total", "after_total"))

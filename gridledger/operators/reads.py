@@ -54,6 +54,21 @@ def latest_reads(valid: DataFrame) -> DataFrame:
     return valid.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
+def restated_winners(valid: DataFrame, received_before: str) -> DataFrame:
+    """Winning versions that differ between all items and those with an update stamp below ``received_before``.
+
+    ``superseded`` marks the winner among the earlier items.  A version that wins
+    both times is left out, so only restated site-days are decoded.
+    """
+    early = F.coalesce(F.col("updt") < received_before, F.lit(False))
+    latest = Window.partitionBy(*VERSION_KEY).orderBy(*version_order())
+    latest_early = Window.partitionBy(*VERSION_KEY, "_early").orderBy(*version_order())
+    ranked = (valid.withColumn("_early", early)
+              .withColumn("_now", F.row_number().over(latest) == 1)
+              .withColumn("superseded", F.col("_early") & (F.row_number().over(latest_early) == 1)))
+    return ranked.filter(F.col("_now") != F.col("superseded")).drop("_early", "_now")
+
+
 def union_read_sources(actual: DataFrame, estimated: DataFrame) -> DataFrame:
     """Union all of the actual and the estimated store, tagging each item with its store rank."""
     return (actual.withColumn("source_rank", F.lit(0))
@@ -165,12 +180,6 @@ def resample_to_half_hours(raw: DataFrame) -> DataFrame:
     return d.filter(F.col("reject_reason").isNull()).select("read_id", "slot_values", "slot_qualities")
 
 
-def rejected_reads(winners: DataFrame) -> DataFrame:
-    d = with_slots(winners)
-    return (d.filter(F.col("reject_reason").isNotNull())
-            .select("read_id", "ident", "sufx", "idate", F.col("reject_reason").alias("reason")))
-
-
 QUALITY_FAMILIES = (("estimate", "E"), ("actual", "A"), ("substitute", "S"), ("final", "F"))
 
 

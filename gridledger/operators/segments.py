@@ -16,7 +16,7 @@ as a rank-prefixed string only for the variants that report flags.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -183,3 +183,28 @@ def profile_summary(segments: DataFrame) -> DataFrame:
     return (segments.groupBy("segment_identifier", F.date_format("interval_date", "yyyyMM").alias("month"))
             .agg(F.count(F.lit(1)).alias("days"), F.sum(day_total).cast("decimal(38,6)").alias("total"),
                  F.max(F.array_max("slot_values")).alias("peak")))
+
+
+def estimate_backtest(tagged: DataFrame, segments: DataFrame) -> DataFrame:
+    """Per segment and month, metered totals against those that scaled segment profiles would have estimated.
+
+    Only site-days without an estimated slot count.  A site channel's scalar is its
+    usage over the segment's on the same days of the previous month, 1 where that
+    is missing or not positive.
+    """
+    known = tagged.filter(~F.exists("slot_qualities", lambda q: F.coalesce(F.startswith(q, F.lit("E")), F.lit(False))))
+    totals = segments.select(*[F.col(c).alias(f"_{c}") for c in SEGMENT_KEY],
+                             decimal_sum(F.col("slot_values"), 6).cast("double").alias("segment_total"))
+    same_day = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in SEGMENT_KEY]
+    days = (known.select(*SEGMENT_KEY, "identifier", "nmi_suffix", decimal_sum(F.col("slot_values"), 8).cast("double").alias("actual"))
+            .join(totals, same_day)
+            .withColumn("_month", F.year("interval_date") * 12 + F.month("interval_date")))
+    # At most one row a day of one site channel in each window.
+    previous = (Window.partitionBy(*SEGMENT_KEY[:3], "identifier", "nmi_suffix").orderBy("_month").rangeBetween(-1, -1))
+    ratio = F.try_divide(F.sum("actual").over(previous), F.sum("segment_total").over(previous))
+    scaled = (days.withColumn("_ratio", ratio)
+              .withColumn("estimate", F.when(F.col("_ratio") > 0, F.col("_ratio")).otherwise(1.0) * F.col("segment_total")))
+    return (scaled.groupBy(*SEGMENT_KEY[:3], F.date_format("interval_date", "yyyyMM").alias("year_mnth"))
+            .agg(F.count(F.lit(1)).alias("site_days"), F.sum("actual").alias("actual_total"),
+                 F.sum("estimate").alias("estimate_total"),
+                 F.avg(F.abs(F.col("estimate") - F.col("actual"))).alias("mean_abs_error")))

@@ -16,8 +16,9 @@ from gridledger.config import MONTHLY_RUN
 from gridledger.operators import estimates as est
 from gridledger.operators import nem12
 from gridledger.plans.profile_run import segments_for
-from gridledger.session import cut_lineage
+from gridledger.session import cut_lineage, work_folder
 from gridledger.sources.tables import Tables
+from gridledger.streaming import intake
 
 NEM12_CLOCK = dt.datetime(2024, 3, 15, 2, 0, 0)
 
@@ -37,7 +38,8 @@ def _scalars(t: Tables, segments: DataFrame) -> DataFrame:
 def _gaps(t: Tables) -> DataFrame:
     # Segments feed both the scalars and the gap rows: computed once.
     segments = cut_lineage(segments_for(t))
-    return est.missing_periods(_sites(t), t.meter_registers, t.utilities, t.billed_reads, segments,
+    filled = est.fill_marked_segments(est.mark_invalid_segments(segments, MONTHLY_RUN))
+    return est.missing_periods(_sites(t), t.meter_registers, t.utilities, t.billed_reads, filled,
                                _scalars(t, segments))
 
 
@@ -88,6 +90,25 @@ def nem12_missing_day_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcomes.join(meta, ["identifier", "start_inclusive"], "left")
 
 
+def nem12_files_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each site's estimate file under its exact name; names, MD5s and lengths as read back from storage."""
+    files, _ = _files(Tables(spark, tables_dir))
+    folder = work_folder(spark, "nem12")
+    nem12.write_files(files, folder)
+    stored = spark.read.format("binaryFile").load(folder)
+    return stored.select(F.element_at(F.split("path", "/"), -1).alias("file_name"),
+                         F.base64(F.unhex(F.md5("content"))).alias("content_md5"), F.col("length").alias("content_length"))
+
+
+def pending_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Work list of a resumed estimate run; skipped items are recorded in the ledger with their reason."""
+    t = Tables(spark, tables_dir)
+    finished = intake.site_message_intake(spark, tables_dir).filter("run_type = 'NEM12'")
+    items = cut_lineage(est.pending_items(t.accounts, t.account_utilities, t.utilities, finished, MONTHLY_RUN))
+    items.filter("status = 'SKIP'").write.parquet(work_folder(spark, "ledger"))
+    return items
+
+
 def basic_read_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated reads of basic registers over the unbilled ranges."""
     t = Tables(spark, tables_dir)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridledger.operators import ledger as led
 from gridledger.operators import messages as msg
+from gridledger.session import cut_lineage, work_folder
 from gridledger.sources.tables import Tables
 
 REJECT_BASELINE_AT = dt.datetime(2024, 3, 10)
@@ -30,9 +31,10 @@ def unpack_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bodies and entries that cannot be processed, with cause and stage."""
-    return (msg.quarantine_rejects(Tables(spark, tables_dir).site_messages)
-            .select("delivery_id", "entry_index", "stage", "cause"))
+    """Bodies and entries that cannot be processed, with cause and stage; stored with their payload by stage."""
+    rejects = cut_lineage(msg.quarantine_rejects(Tables(spark, tables_dir).site_messages))
+    rejects.write.partitionBy("stage").json(work_folder(spark, "quarantine"))
+    return rejects.select("delivery_id", "entry_index", "stage", "cause")
 
 
 def new_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

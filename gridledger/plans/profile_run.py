@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.config import MONTHLY_RUN, RunWindow
+from gridledger.config import MONTHLY_RUN, PREVIOUS_RUN, RunWindow
 from gridledger.operators import profiles as prof
 from gridledger.operators import reads
 from gridledger.operators import registers as regs
@@ -123,7 +123,7 @@ def derive_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Winning items that cannot become profiles, with the first reason."""
-    return reads.rejected_reads(winners(Tables(spark, tables_dir)))
+    return prof.rejects_from_items(reads.with_slots(winners(Tables(spark, tables_dir))))
 
 
 def channel_config(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,11 +139,6 @@ def to_kwh(spark: SparkSession, tables_dir: str) -> DataFrame:
                         reads.to_kwh(F.col("total_interval_value"), F.col("uom")).alias("total_kwh"))
 
 
-def site_day_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One 48-slot profile per site, channel and day of the monthly run."""
-    return site_day_profiles_for(Tables(spark, tables_dir)).select(*prof.PROFILE_COLUMNS)
-
-
 def profiles_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profiles in the wide export layout."""
     return prof.profiles_wide(site_day_profiles_for(Tables(spark, tables_dir)))
@@ -217,12 +212,6 @@ def segment_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seg.segment_keys(tagged, MONTHLY_RUN)
 
 
-def segment_profiles_jurisdiction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scheduled segment profile: average excluding estimates per jurisdiction segment."""
-    out = segments_for(Tables(spark, tables_dir), measure="avg", include_estimates=False)
-    return out.select("segment_identifier", *seg.SEGMENT_KEY, "slot_values", "slot_counts")
-
-
 def segment_avg_incl_est(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segment average including estimates, with counts and the dominant flag."""
     out = segments_for(Tables(spark, tables_dir), measure="avg", include_estimates=True, with_quality=True)
@@ -269,6 +258,20 @@ def processing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return led.processing_summary(listing_for(t), site_day_profiles_for(t), MONTHLY_RUN)
 
 
+def profile_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Site-day profiles that data received since the previous monthly run added, removed or changed."""
+    both = MONTHLY_RUN.with_dates(end_exclusive=PREVIOUS_RUN.end_exclusive)
+    valid = reads.in_window(valid_read_items(Tables(spark, tables_dir)), both)
+    restated = reads.restated_winners(valid, PREVIOUS_RUN.now.strftime("%Y%m%d%H%M%S"))
+    return prof.restatements(cut_lineage(reads.with_slots(restated)))
+
+
+def estimate_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far scaled segment profiles miss the metered totals of days with known usage."""
+    tagged = cut_lineage(segment_input_profiles(Tables(spark, tables_dir)))
+    return seg.estimate_backtest(tagged, seg.segment_profiles(tagged))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) stating
 # what the register and item queries above return; tests compare each query
 # with its statement.

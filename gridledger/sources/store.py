@@ -45,6 +45,11 @@ def read_slice(spark: SparkSession, root: str, run_date: dt.date) -> DataFrame:
     return spark.read.parquet(slice_path(root, run_date)).withColumn(PARTITION, F.lit(run_date))
 
 
+def slice_exists(spark: SparkSession, root: str, run_date: dt.date) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(slice_path(root, run_date))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def insert_missing(store_rows: DataFrame, new: DataFrame, keys) -> DataFrame:
     """Rows of ``new`` whose key is absent from ``store_rows``, for an insert-ignore append."""
     return new.dropDuplicates(list(keys)).join(store_rows.select(*keys), list(keys), "left_anti")

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from gridledger.plans import profile_run
+from gridledger.plans import store_run
 from tests import reference_impl as ref
 
 
@@ -12,7 +12,7 @@ from tests import reference_impl as ref
 def test_site_day_profiles_match_rules(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
     expected = ref.site_day_profiles(tables)
-    rows = profile_run.site_day_profiles(spark, tables).collect()
+    rows = store_run.site_day_profiles(spark, tables).collect()
     got = {(r.identifier, r.nmi_suffix, r.interval_date): r for r in rows}
     assert len(rows) == len(got)
     assert set(got) == set(expected)
@@ -28,7 +28,7 @@ def test_site_day_profiles_match_rules(spark, data_root, folder):
 def test_segment_average_excluding_estimates_matches_rules(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
     expected = ref.segment_avg_excluding(tables, ref.site_day_profiles(tables))
-    rows = profile_run.segment_profiles_jurisdiction(spark, tables).collect()
+    rows = store_run.segment_profiles_jurisdiction(spark, tables).collect()
     got = {(r.jurisdiction_name, r.res_bus, r.stream_type, r.interval_date): r for r in rows}
     assert set(got) == set(expected)
     for k, (values, counts) in expected.items():
