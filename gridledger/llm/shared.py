@@ -1,5 +1,6 @@
 """Helpers that several corpus operators share."""
 
+import ctypes
 import gc
 import tempfile
 from collections.abc import Callable, Iterator
@@ -59,6 +60,9 @@ def batch_udf(make: Callable[[], Callable[[pa.Array], pa.Array]], returns: str,
         del work
         gc.collect()  # the worker process goes on to other tasks, with caches of their own
         pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc keeps freed memory until it is asked to return it
+        if trim:
+            trim(0)
 
     return F.arrow_udf(run, returns)
 
