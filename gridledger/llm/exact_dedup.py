@@ -89,3 +89,13 @@ def drop_listed(docs: DataFrame, listed: DataFrame, id_col: str = "doc_id", bloc
     marked = mark_members(docs, F.col(id_col), bloom, "__maybe", blocks)
     tested = marked.filter("__maybe").join(ids, F.col(id_col) == F.col("__listed"), "left_anti")
     return marked.filter(~F.col("__maybe")).unionByName(tested).drop("__maybe")
+
+
+def flag_listed(docs: DataFrame, listed: DataFrame, name: str, id_col: str = "doc_id", blocks: int = FILTER_BLOCKS) -> DataFrame:
+    """``docs`` with a column ``name`` that tells whether the id is in ``listed``; only texts that may be listed shuffle."""
+    ids = listed.select(F.col(id_col).alias("__listed")).distinct()
+    bloom = filter_of(ids.select(F.explode(cells_of(F.col("__listed"), blocks)).alias("cell")))
+    marked = mark_members(docs, F.col(id_col), bloom, "__maybe", blocks)
+    tested = marked.filter("__maybe").join(ids, F.col(id_col) == F.col("__listed"), "left")
+    return (marked.filter(~F.col("__maybe")).withColumn(name, F.lit(False))
+            .unionByName(tested.withColumn(name, F.col("__listed").isNotNull()).drop("__listed")).drop("__maybe"))

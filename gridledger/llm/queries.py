@@ -69,9 +69,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How closely each document resembles those that reviewers found fit, against all documents."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    fit = review_marks(spark, tables_dir).filter("unfit = 0")
-    models = lm_scoring.train_pair_models(docs.join(fit, "doc_id", "left_semi"), docs)
-    return lm_scoring.score_documents(docs, models)
+    docs = exact_dedup.flag_listed(docs, review_marks(spark, tables_dir).filter("unfit = 0"), "fit")
+    return lm_scoring.score_within(docs, target=F.col("fit"), background=F.lit(True))
 
 
 def listed(spans: Column) -> Column:
