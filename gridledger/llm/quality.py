@@ -1,5 +1,6 @@
 """Quality classifier: heuristic labellers, their accuracies by expectation-maximisation, and a hashed linear scorer."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,7 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.llm.shared import batch_udf, mixed, split_words, string_hashes, sums
+from gridledger.llm.exact_dedup import FILTER_BLOCKS, cells_of, filter_of, mark_members
+from gridledger.llm.shared import batch_udf, mixed, slices, split_words, string_hashes, sums
 
 #: Common insults in English, one of the signs of an abusive text.
 INSULTS = ("""bastard clown disgusting dumb fool idiot idiotic imbecile jerk loser moron moronic pathetic scum scumbag
@@ -20,6 +22,8 @@ AROUND = ".,;:!?\"'()#$%&*"
 #: Signs against a text, as shares of its words: (name, share that speaks against the text, share that a plain text stays within).
 MEASURES = (("symbols", 0.15, 0.05), ("shouting", 0.3, 0.05), ("no_letters", 0.25, 0.12), ("insults", 0.0005, 0.0),
             ("repeated", 0.15, 0.05), ("crowded", 0.3, 0.15))
+#: Limits between the sizes of a measure that the scorer tells apart.
+SIZES = (0.0005, 0.02, 0.05, 0.1, 0.15, 0.25, 0.5)
 AGAINST, FOR, SILENT = 1, 0, 2
 SLICE = 4 << 20
 
@@ -98,13 +102,17 @@ class LinearScorer:
     weights: np.ndarray
 
 
+def size_cells(size: np.ndarray, cells: int) -> np.ndarray:
+    """The features that stand for the size of each measure."""
+    return mixed(size * len(MEASURES) + np.arange(len(MEASURES)) + 1) % np.uint64(cells - 1)
+
+
 def features(texts: pa.Array, cells: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashed features of each text and where they start: its distinct words, their beginnings and the size of its measures."""
     read = read_texts(texts)
     whole, beginning = string_hashes(read.words), mixed(string_hashes(pc.utf8_slice_codeunits(read.words, 0, 5)) + np.uint64(1))
-    size = np.digitize(read.measures, [0.0005, 0.02, 0.05, 0.1, 0.15, 0.25, 0.5])
-    size = mixed(size * len(MEASURES) + np.arange(len(MEASURES)) + 1)
-    cell = np.concatenate((np.stack((whole[read.word], beginning[read.word]), axis=1).ravel(), size.ravel())) % np.uint64(cells - 1)
+    words = np.stack((whole[read.word], beginning[read.word]), axis=1).ravel() % np.uint64(cells - 1)
+    cell = np.concatenate((words, size_cells(np.digitize(read.measures, SIZES), cells).ravel()))
     doc = np.concatenate((np.repeat(read.doc, 2), np.repeat(np.arange(len(texts)), len(MEASURES))))
     order = np.argsort(doc, kind="stable")
     return cell[order].astype(np.int64), np.searchsorted(doc[order], np.arange(len(texts) + 1))
@@ -118,15 +126,51 @@ def feature_values(starts: np.ndarray) -> np.ndarray:
     return values
 
 
-def fit_scorer(rows: list[np.ndarray], unfit: np.ndarray, cells: int, passes: int = 6, step: float = 0.3) -> LinearScorer:
-    """Logistic regression on posterior labels by adaptive gradient steps over batches."""
+def count_features(taught: DataFrame, cells: int) -> np.ndarray:
+    """How many texts have each feature, and how many of these are unfit.  Tasks add up their own rows first."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, cells))
+        for batch in batches:
+            start = 0
+            for texts in slices(batch["text"], SLICE) if len(batch) else ():
+                cell, starts = features(texts, cells)
+                unfit = batch["unfit"].slice(start, len(texts)).to_numpy()
+                total += np.bincount(cell, minlength=cells), np.bincount(cell, np.repeat(unfit, np.diff(starts)), cells)
+                start += len(texts)
+        used = np.flatnonzero(total[0])
+        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, total[:, used])], ["cell", "texts", "unfit"])
+
+    counts = (taught.select("text", "unfit").mapInArrow(count, "cell long, texts double, unfit double")
+              .groupBy("cell").agg(F.sum("texts").alias("texts"), F.sum("unfit").alias("unfit")).toArrow())
+    total = np.zeros((2, cells))
+    total[:, counts["cell"].to_numpy()] = counts["texts"].to_numpy(), counts["unfit"].to_numpy()
+    return total
+
+
+def emphasis(texts: np.ndarray, unfit: np.ndarray, share: float, prior: float = 10.0) -> np.ndarray:
+    """How much each feature counts: the square of what it adds to the log odds that a text is unfit.
+
+    One telling word then outweighs hundreds that say nothing.  ``share`` of all
+    texts are unfit, which counts as ``prior`` texts with each feature.  Sizes of
+    measures count fully.
+    """
+    share = min(max(share, 1e-3), 1 - 1e-3)
+    odds = (unfit + prior * share) / (texts - unfit + prior * (1 - share))
+    result = np.log(odds * (1 - share) / share) ** 2
+    result[size_cells(np.arange(len(SIZES) + 1)[:, None], len(texts))] = 1
+    return result
+
+
+def fit_scorer(rows: list[np.ndarray], unfit: np.ndarray, scale: np.ndarray, passes: int = 6, step: float = 0.3) -> LinearScorer:
+    """Logistic regression on posterior labels by adaptive gradient steps over batches; ``scale`` multiplies the features."""
+    cells = len(scale)
     weights, speed = np.zeros(cells), np.full(cells, 1e-6)
     sizes = np.fromiter(map(len, rows), np.int64, len(rows))
     order = np.random.default_rng(0)
     for _ in range(passes if rows else 0):
         for batch in np.array_split(order.permutation(len(rows)), max(1, len(rows) // 64)):
             cell, n = np.concatenate([rows[i] for i in batch]), sizes[batch]
-            owner, value = np.repeat(np.arange(len(batch)), n), feature_values(np.cumsum([0, *n]))
+            owner, value = np.repeat(np.arange(len(batch)), n), feature_values(np.cumsum([0, *n])) * scale[cell]
             total = np.bincount(owner, weights[cell] * value, len(batch)) + weights[-1]
             error = 1 / (1 + np.exp(-np.clip(total, -30, 30))) - unfit[batch]
             used, inverse = np.unique(cell, return_inverse=True)
@@ -135,6 +179,7 @@ def fit_scorer(rows: list[np.ndarray], unfit: np.ndarray, cells: int, passes: in
             weights[used] -= step * slope / np.sqrt(speed[used])
             speed[-1] += error.mean() ** 2
             weights[-1] -= step * error.mean() / np.sqrt(speed[-1])
+    weights[:-1] *= scale[:-1]
     return LinearScorer(weights.astype(np.float32))
 
 
@@ -144,8 +189,13 @@ def train_quality_scorer(docs: DataFrame, marks: DataFrame | None = None, id_col
 
     ``marks`` may hold reviewers' verdicts as ``doc_id`` and ``unfit`` (0 or 1);
     they are one more labeller, silent on most documents.  The labellers' accuracies
-    come from the votes on all documents.  The scorer is fitted on about ``sample``
-    documents, chosen by a hash of their ids.
+    come from the votes on all documents.
+
+    The scorer learns from the reviewed documents: all of them tell which words are
+    signs, and about ``sample``, chosen by a hash of their ids, fit the weights.
+    The labellers miss abuse in words that they do not know, so documents without a
+    review are added only if less than a tenth of ``sample`` have one, and only
+    where the votes are clear.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     voted = rows.select("doc_id", votes(F.col("text")).alias("votes"))
@@ -158,24 +208,35 @@ def train_quality_scorer(docs: DataFrame, marks: DataFrame | None = None, id_col
     # Heuristics start as fairly good; reviewers are trusted whatever the heuristics say.
     start, weight = (np.array([a] * digits.shape[1] + [b]) for a, b in ((0.85, 0.998), (20.0, 1e12)))
     unfit = label_odds(np.column_stack((digits, counts["mark"])), counts["count"].to_numpy(float), start, weight)
-    odds = dict(zip(zip(counts["votes"], counts["mark"]), unfit))
 
-    share = min(1.0, sample / max(1, counts["count"].sum()))
-    chosen = rows.filter(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
+    reviewed = int(counts["count"][counts["mark"] != SILENT].sum())
+    if reviewed * 10 >= sample:
+        bloom = filter_of(known.select(F.explode(cells_of(F.col("doc_id"), FILTER_BLOCKS)).alias("cell")))
+        taught = mark_members(rows, F.col("doc_id"), bloom, "__maybe").filter("__maybe").join(known, "doc_id")
+        taught = taught.select("doc_id", "text", F.col("mark").cast("double").alias("unfit"))
+        number, total = reviewed, counts["count"][counts["mark"] == AGAINST].sum()
+    else:
+        clear = (counts["mark"] != SILENT) | (np.abs(unfit - 0.5) > 0.3)
+        number, total = int(counts["count"][clear].sum()), (counts["count"] * unfit)[clear].sum()
+        taught = rows.withColumn("votes", votes(F.col("text")))
+        if marks is not None:
+            taught = taught.join(known, "doc_id", "left")
+        labels = rows.sparkSession.createDataFrame(
+            [(int(v), int(m), float(u)) for v, m, u, c in zip(counts["votes"], counts["mark"], unfit, clear) if c], "votes long, mark int, unfit double")
+        taught = taught.withColumn("mark", mark).join(F.broadcast(labels), ["votes", "mark"]).select("doc_id", "text", "unfit")
+    scale = emphasis(*count_features(taught, cells), total / max(1, number))
+
+    share = min(1.0, sample / max(1, number))
+    chosen = taught.filter(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
 
     def work(texts: pa.Array) -> pa.Array:
         cell, starts = features(texts, cells)
         return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(cell, pa.int32()))
 
-    chosen = chosen.select("doc_id", votes(F.col("text")).alias("votes"),
-                           batch_udf(lambda: work, "array<int>", SLICE)(F.col("text")).alias("cells"))
-    if marks is not None:
-        chosen = chosen.join(known, "doc_id", "left")
-    table = chosen.select("votes", mark.alias("mark"), "cells").toArrow()
+    table = chosen.select("unfit", batch_udf(lambda: work, "array<int>", SLICE)(F.col("text")).alias("cells")).toArrow()
     own = table["cells"].combine_chunks()
     starts = own.offsets.to_numpy()
-    labels = np.array([odds.get(k, 0.5) for k in zip(table["votes"].to_pylist(), table["mark"].to_pylist())])
-    return fit_scorer(np.split(own.values.to_numpy(), starts[1:-1]) if len(labels) else [], labels, cells)
+    return fit_scorer(np.split(own.values.to_numpy(), starts[1:-1]) if len(table) else [], table["unfit"].to_numpy(), scale)
 
 
 def fitness(text: Column, scorer: LinearScorer) -> Column:
