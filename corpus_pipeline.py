@@ -21,14 +21,22 @@ def drop_unfit(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return exact_dedup.exact_duplicates(docs).filter("kept").select(docs.columns)
+    """One row of each group of equal texts, also where rows share an id or have none."""
+    kept = exact_dedup.exact_duplicates(docs).filter("kept")
+    repeated = kept.filter("group_size > 1").dropDuplicates(["text_sha256"])
+    return kept.filter("group_size = 1").unionByName(repeated).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group with close fingerprints."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=3)
-    return exact_dedup.drop_listed(docs, groups.filter("doc_id <> component_id"))
+    """One document of each group with close fingerprints: the one with the smallest id.
+
+    The texts differ by now, so their hashes tell rows with the same or no id apart.
+    """
+    number = F.coalesce(F.lpad(F.col("doc_id").cast("string"), 20, "0"), F.lit("none"))
+    keyed = docs.withColumn("row_key", F.concat(number, F.sha2(F.coalesce("text", F.lit("")), 256)))
+    groups = simhash.near_duplicates(keyed, id_col="row_key", shingle=3, max_bits=3)
+    listed = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("row_key"))
+    return exact_dedup.drop_listed(keyed, listed, id_col="row_key").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
