@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.llm import (byte_bpe, credentials, embedding_dedup, exact_dedup, language, lm_scoring, packing, page_text,
-                            quality, simhash)
+                            phrases, quality, simhash, spelling, token_counts)
 
 WINDOW = 4096
 
@@ -102,3 +102,18 @@ def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_text.extract_pages(table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language among those that occur at least 30 times."""
+    return phrases.collocations(table(spark, tables_dir, "documents"), longest=4, least=30, covered=80, top=2000)
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts of all documents, and which ones exceed a context of 2,048 tokens."""
+    return token_counts.count_tokens(table(spark, tables_dir, "documents"), vocabulary_file("word_bpe_49k.json").decode(), limit=2048)
+
+
+def misspellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequent words and the more usual words that they may stand for; one word in 97 loses a letter, as known misspellings."""
+    return spelling.spelling_variants(table(spark, tables_dir, "documents"), noise=97, shortest=5, least=3, factor=2)

@@ -58,15 +58,47 @@ def batch_udf(make: Callable[[], Callable[[pa.Array], pa.Array]], returns: str,
         for batch in batches:
             yield pa.concat_arrays([work(part) for part in slices(batch, size)])
         del work
-        gc.collect()  # the worker process goes on to other tasks, with caches of their own
-        pa.default_memory_pool().release_unused()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc keeps freed memory until it is asked to return it
-        if trim:
-            trim(0)
+        release_memory()
 
     return F.arrow_udf(run, returns)
 
 
+def release_memory() -> None:
+    """Return freed memory to the system: the worker process goes on to other tasks, with caches of their own."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc keeps freed memory until it is asked to return it
+    if trim:
+        trim(0)
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts one after the other, and the offsets where each text starts and the last one ends."""
+    _, offsets, data = texts.buffers()
+    if not len(texts) or data is None:
+        return np.empty(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
+    offsets = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset).astype(np.int64)
+    return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def byte_runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
+    """The maximal runs of bytes marked in ``inside`` that lie within one text.
+
+    Returns the runs in order, where each starts in ``data`` and the number of its text.
+    """
+    if not inside.any():
+        return pa.array([], pa.string()), np.empty(0, np.int64), np.empty(0, np.int64)
+    bounds = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data))]
+    first, last = inside.copy(), inside.copy()
+    first[1:] &= ~inside[:-1]
+    last[:-1] &= ~inside[1:]
+    first[bounds], last[bounds - 1] = inside[bounds], inside[bounds - 1]
+    at = np.flatnonzero(first)
+    ends = np.concatenate(([0], np.cumsum(np.flatnonzero(last) + 1 - at))).astype(np.int32)
+    runs = pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(data[inside])])
+    return runs, at, np.searchsorted(offsets, at, "right") - 1
+
+
 def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The runs ``flat[starts[i]:starts[i] + lengths[i]]`` one after the other."""
     before = np.cumsum(lengths) - lengths
@@ -116,13 +148,18 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 class WordTable:
-    """Integer sequences of words: each word is encoded once per task, then found by array indexing."""
+    """Integer sequences of words: each word is encoded once per task, then found by array indexing.
+
+    A long task starts its cache afresh, instead of growing without bound, when it
+    would hold over ``most`` words or over ``room`` characters and integers.
+    """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 600_000):
-        self.encode, self.most = encode, most
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 600_000, room: int = 16 << 20):
+        self.encode, self.most, self.room = encode, most, room
         self.clear()
 
     def clear(self) -> None:
+        self.letters = 0
         self.codes: dict[str, int] = {}
         self.flat, self.starts, self.lengths = (np.empty(0, np.int64) for _ in range(3))
 
@@ -132,9 +169,11 @@ class WordTable:
         own = packed.dictionary.to_pylist()
         new = [w for w in own if w not in self.codes]
         if new:
-            if len(self.codes) + len(new) > self.most:  # a long task starts its cache afresh instead of growing without bound
+            letters = sum(map(len, new))
+            if len(self.codes) + len(new) > self.most or self.letters + len(self.flat) + letters > self.room:
                 self.clear()
-                new = own
+                new, letters = own, sum(map(len, own))
+            self.letters += letters
             flat, lengths = self.encode(new)
             self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new))))
             self.starts = np.concatenate((self.starts, len(self.flat) + np.cumsum(lengths) - lengths))
