@@ -27,6 +27,7 @@ GENERATED_BASIC_PROCESS = "BASIC_READ_GEN"
 GAS_RUN_DATE = "2099-01-01"
 ENERGY = "decimal(20,8)"
 SCALAR = "decimal(12,6)"
+SEGMENT = seg.SEGMENT_KEY[:3]
 
 
 def day_type(day):
@@ -190,39 +191,77 @@ def missing_periods(sites: DataFrame, registers: DataFrame, utilities: DataFrame
         "start_inclusive", "end_exclusive", "seq")
 
 
-def basic_read_estimates(unbilled: DataFrame, account_utilities: DataFrame, registers: DataFrame,
-                         utilities: DataFrame, billed: DataFrame, segments: DataFrame, window) -> DataFrame:
+def running_segment_totals(segments: DataFrame, window) -> DataFrame:
+    """Each segment's ``usage_before`` and ``days_before`` (days with a profile) for every day of the window and its end.
+
+    The usage of a period is the difference of two rows, however long it is.
+    """
+    days = segments.select(*SEGMENT).distinct().select(
+        *SEGMENT, F.explode(F.sequence(F.lit(window.start_inclusive), F.lit(window.end_exclusive))).alias("day"))
+    totals = segment_day_totals(segments).select(*SEGMENT, F.date_add("interval_date", 1).alias("day"), "segment_total")
+    so_far = Window.partitionBy(*SEGMENT).orderBy("day")
+    return days.join(totals, [*SEGMENT, "day"], "left").select(
+        *SEGMENT, "day", F.coalesce(F.sum("segment_total").over(so_far), F.lit(0)).alias("usage_before"),
+        F.count("segment_total").over(so_far).alias("days_before"))
+
+
+def with_segment_usage(periods: DataFrame, running: DataFrame, window) -> DataFrame:
+    """Add ``segment_usage`` and ``profile_days`` of each period ``[first, end)`` as far as it lies in the window.
+
+    Both are 0 for a period outside the window or of a segment without profiles.
+    """
+    d = (periods.withColumn("_first", F.greatest("first", F.lit(window.start_inclusive)))
+         .withColumn("_end", F.greatest("_first", F.least("end", F.lit(window.end_exclusive)))))
+    for edge in ("_first", "_end"):
+        d = d.withColumn(edge, F.least(edge, F.lit(window.end_exclusive))).join(
+            running.select(*SEGMENT, F.col("day").alias(edge), F.col("usage_before").alias(f"{edge}_usage"),
+                           F.col("days_before").alias(f"{edge}_days")), [*SEGMENT, edge], "left")
+    return (d.withColumn("segment_usage", F.coalesce(F.col("_end_usage") - F.col("_first_usage"), F.lit(0)))
+            .withColumn("profile_days", F.coalesce(F.col("_end_days") - F.col("_first_days"), F.lit(0)))
+            .drop(*[edge + part for edge in ("_first", "_end") for part in ("", "_usage", "_days")]))
+
+
+def read_periods(reads: DataFrame, first_days: int = 91) -> DataFrame:
+    """Add the days ``[first, end)`` that each read of an accumulation register covers: those since the read before it.
+
+    The first read, whose start is not known, counts as ``first_days``, a quarter.
+    """
+    register = Window.partitionBy("account_id", "meter_register_id", "time_set_id").orderBy("read_date", "id")
+    first = F.coalesce(F.date_add(F.lag("read_date").over(register), 1), F.date_sub("read_date", first_days - 1))
+    return reads.withColumn("first", first).withColumn("end", F.date_add("read_date", 1))
+
+
+def basic_read_estimates(unbilled: DataFrame, account_utilities: DataFrame, registers: DataFrame, utilities: DataFrame,
+                         billed: DataFrame, segments: DataFrame, window, most_seasonal: float = 2.0) -> DataFrame:
     """Estimated reads for accumulation (basic) registers over each account's unbilled range.
 
-    The account scalar is the register's current billed usage in the window
-    over the segment's usage from the window start to its last read; the
-    estimate is that scalar times the segment's usage over the unbilled days.
+    A billed read is spread evenly over the days since the read before it, which
+    gives the register's usual day.  The account scalar brings it to the season:
+    the segment's mean day in the unbilled range over its mean day in the periods
+    of the reads.  As the sites behind a segment change too, the scalar stays
+    between ``1 / most_seasonal`` and ``most_seasonal``; it is 1 where either mean
+    is missing or not positive.  A register without billed usage of the account
+    before the window's end has no estimate.
     """
     rs = (register_segments(registers, utilities).filter(F.col("meter_installation_type") == "BASIC")
-          .join(account_utilities.select("account_id", "utility_id"), "utility_id"))
-    seg_days = segment_day_totals(segments).select("jurisdiction_name", "res_bus", "stream_type",
-                                                   F.col("interval_date").alias("day"), "segment_total")
-    usage = (rec.latest_billed_reads(billed)
-             .filter((F.col("read_date") >= F.lit(window.start_inclusive)) & (F.col("read_date") < F.lit(window.end_exclusive)))
-             .groupBy("account_id", "meter_register_id")
-             .agg(F.sum("read_value").alias("billed"), F.max("read_date").alias("last_read")))
-    basis = (rs.join(usage, ["account_id", "meter_register_id"])
-             .join(seg_days, ["jurisdiction_name", "res_bus", "stream_type"])
-             .filter(F.col("day").between(F.lit(window.start_inclusive), F.col("last_read")))
-             .groupBy("account_id", "meter_register_id", "billed")
-             .agg(F.sum("segment_total").alias("segment_usage"))
-             .withColumn("scalar", F.try_divide(F.col("billed"), F.col("segment_usage")).cast("decimal(38,10)")))
-    ranges = (unbilled.join(rs, "account_id")
-              .select("account_id", "meter_register_id", "identifier", "jurisdiction_name", "res_bus", "stream_type",
-                      "start_inclusive", "end_exclusive",
-                      F.explode(_days_of(F.col("start_inclusive"), F.col("end_exclusive"))).alias("day")))
-    est = (ranges.join(seg_days, ["jurisdiction_name", "res_bus", "stream_type", "day"])
-           .groupBy("account_id", "meter_register_id", "identifier", "start_inclusive", "end_exclusive")
-           .agg(F.sum("segment_total").alias("segment_usage_unbilled"), F.count(F.lit(1)).alias("days")))
-    return (est.join(basis.select("account_id", "meter_register_id", "scalar"), ["account_id", "meter_register_id"])
+          .select("meter_register_id", "utility_id", "identifier", *SEGMENT))
+    running = running_segment_totals(segments, window)
+    reads = rec.latest_billed_reads(billed).filter(F.col("read_date") < F.lit(window.end_exclusive))
+    periods = with_segment_usage(read_periods(reads.join(rs, "meter_register_id")), running, window)
+    usual = (periods.groupBy("account_id", "meter_register_id")
+             .agg(F.sum("read_value").alias("used"), F.sum(F.datediff("end", "first")).alias("used_days"),
+                  F.try_divide(F.sum("segment_usage"), F.sum("profile_days")).cast("double").alias("usual_segment_day"))
+             .filter("used > 0"))
+    ranges = (unbilled.join(account_utilities.select("account_id", "utility_id").distinct(), "account_id").join(rs, "utility_id")
+              .withColumn("first", F.col("start_inclusive")).withColumn("end", F.col("end_exclusive"))
+              .withColumn("days", F.datediff("end", "first").cast("long")))
+    season = F.try_divide(F.try_divide("segment_usage", "profile_days").cast("double"), F.col("usual_segment_day"))
+    scalar = F.when(season > 0, F.least(F.greatest(season, F.lit(1 / most_seasonal)), F.lit(most_seasonal))).otherwise(1.0)
+    return (with_segment_usage(ranges, running, window).join(usual, ["account_id", "meter_register_id"])
+            .withColumn("scalar", F.round(scalar, 6).cast(SCALAR))
             .select("account_id", "meter_register_id", "identifier", "start_inclusive", "end_exclusive", "days",
-                    F.date_sub("end_exclusive", 1).alias("read_date"),
-                    (F.col("scalar") * F.col("segment_usage_unbilled")).cast(ENERGY).alias("read_value"),
+                    F.date_sub("end_exclusive", 1).alias("read_date"), "scalar",
+                    (F.col("used") * F.col("days") / F.col("used_days") * F.col("scalar")).cast(ENERGY).alias("read_value"),
                     F.lit("BASICREAD").alias("generation_type"),
                     F.lit(GENERATED_BASIC_PROCESS).alias("cr_process")))
 
