@@ -22,14 +22,22 @@ from gridledger.sources.tables import Tables
 from gridledger.streaming import intake
 
 
-def store_profile_run(spark: SparkSession, tables_dir: str, store_root: str,
-                      window: RunWindow = MONTHLY_RUN) -> DataFrame:
+def store_profile_run(spark: SparkSession, tables_dir: str, store_root: str, window: RunWindow = MONTHLY_RUN,
+                      sites: DataFrame | None = None, received_before: str | None = None) -> DataFrame:
     """Build the run's profiles, replace its slice of the store and quarantine rejected winners.
 
+    With ``sites``, the run covers only the sites in its column ``identifier``.
+    ``received_before``, an update stamp, leaves out later items, to repeat a run
+    on the data of that time.  Readers see the slice's earlier rows until the new
+    ones are complete, so a run that was stopped can simply be started again.
     Returns the stored slice as read back from the store.
     """
-    t = Tables(spark, tables_dir)
-    items = cut_lineage(prof.profile_items(t.meter_reads, window))
+    raw = Tables(spark, tables_dir).meter_reads
+    if received_before is not None:
+        raw = raw.filter(F.col("updt") < received_before)
+    if sites is not None:
+        raw = raw.join(sites.select(F.col("identifier").alias("_site")), F.col("ident") == F.col("_site"), "left_semi")
+    items = cut_lineage(prof.profile_items(raw, window))
     profiles = prof.profiles_from_items(items).select(*prof.PROFILE_COLUMNS, "file_stamp")
     store.replace_slice(profiles, f"{store_root.rstrip('/')}/profiles", window.run_date)
     store.replace_slice(prof.rejects_from_items(items), f"{store_root.rstrip('/')}/rejects", window.run_date)
@@ -80,8 +88,7 @@ def refresh_sites(spark: SparkSession, tables_dir: str, store_root: str, request
     whole = fresh
     if store.slice_exists(spark, f"{root}/profiles", window.run_date):
         stored = store.read_slice(spark, f"{root}/profiles", window.run_date).drop(store.PARTITION)
-        # Computed before the slice that it is read from is replaced.
-        whole = cut_lineage(stored.join(ranges, requested("identifier", "interval_date"), "left_anti").unionByName(fresh))
+        whole = stored.join(ranges, requested("identifier", "interval_date"), "left_anti").unionByName(fresh)
     store.replace_slice(whole, f"{root}/profiles", window.run_date)
     made = fresh.groupBy("identifier").agg(F.count(F.lit(1)).alias("profiles"))
     sites = ranges.select(F.col("site").alias("identifier")).distinct()

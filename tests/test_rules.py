@@ -445,7 +445,7 @@ def test_replacing_a_slice_leaves_other_runs(spark, scratch_dir):
     b = spark.createDataFrame([Row(k=2), Row(k=3)])
     store.replace_slice(a, scratch_dir, dt.date(2024, 2, 15))
     store.replace_slice(b, scratch_dir, dt.date(2024, 3, 15))
-    store.append_rows(b, scratch_dir, dt.date(2024, 3, 15))
+    store.replace_slice(a, scratch_dir, dt.date(2024, 3, 15))
     store.replace_slice(b, scratch_dir, dt.date(2024, 3, 15))
     got = sorted((r.run_date, r.k) for r in store.read_store(spark, scratch_dir).collect())
     assert got == [(dt.date(2024, 2, 15), 1), (dt.date(2024, 3, 15), 2), (dt.date(2024, 3, 15), 3)]

@@ -17,6 +17,7 @@ from gridledger.operators import profiles as prof
 from gridledger.operators import reads
 from gridledger.operators import segments as seg
 from gridledger.plans import profile_run, store_run
+from gridledger.sources import store
 from gridledger.sources.tables import SCHEMAS, Tables
 
 day = dt.date
@@ -61,7 +62,7 @@ def test_refreshing_a_site_leaves_the_others_alone(spark, sf, scratch_dir):
     again = store_run.stored_profiles(spark, scratch_dir).select(*prof.PROFILE_COLUMNS).collect()
     assert sorted(map(str, again)) == sorted(map(str, stored))
     assert sorted(map(str, fresh)) == sorted(str(r) for r in stored if r.identifier == site and r.interval_date >= day(2023, 5, 1))
-    counts = dict(spark.read.parquet(f"{scratch_dir}/refreshed/run_date=2024-03-15").collect())
+    counts = dict(store.read_slice(spark, f"{scratch_dir}/refreshed", MONTHLY_RUN.run_date).drop("run_date").collect())
     assert counts == {site: len(fresh), "nobody": 0}
 
 
@@ -117,3 +118,30 @@ def test_gas_reads_are_spread_over_the_days_they_cover(spark):
     sites = spark.createDataFrame([(10, "G", "VIC", None)], "id long, identifier string, jurisdiction_name string, cust_class_code string")
     got = {r.interval_date: r.value for r in est.gas_profile(billed, accounts, links, sites, MONTHLY_RUN).collect()}
     assert len(got) == 101 and got[day(2023, 4, 1)] == got[day(2023, 6, 30)] == 2 and got[day(2023, 7, 1)] == 5
+
+
+def test_a_stopped_write_leaves_the_earlier_rows_readable(spark, scratch_dir):
+    first, second = spark.range(5), spark.range(100, 103)
+    store.overwrite_table(first, scratch_dir)
+    reader = store.read_table(spark, scratch_dir)
+    failing = spark.range(0, 1000, 1, 20).select(F.when(F.col("id") > 700, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        store.overwrite_table(failing, scratch_dir)
+    # A run that is killed has no time to clean up: its files stay, without the mark of a complete version.
+    second.write.parquet(f"{scratch_dir}/{store.VERSION}=000000009-killed")
+    assert sorted(r.id for r in store.read_table(spark, scratch_dir).collect()) == [0, 1, 2, 3, 4]
+    store.overwrite_table(second, scratch_dir)
+    assert sorted(r.id for r in store.read_table(spark, scratch_dir).collect()) == [100, 101, 102]
+    assert reader.count() == 5
+    store.overwrite_table(store.read_table(spark, scratch_dir).filter("id > 100"), scratch_dir)
+    assert store.read_table(spark, scratch_dir).count() == 2
+
+
+def test_a_run_covers_the_listed_sites_and_the_data_of_its_time(spark, sf, scratch_dir):
+    raw = Tables(spark, sf).meter_reads
+    whole = {tuple(map(str, r)) for r in prof.site_day_profiles(raw.filter("updt < '20240215000000'"), MONTHLY_RUN).select(*prof.PROFILE_COLUMNS).collect()}
+    names = sorted({r[0] for r in whole})[::2]
+    sites = spark.createDataFrame([(n,) for n in [*names, names[0], "nobody", None]], "identifier string")
+    stored = store_run.store_profile_run(spark, sf, scratch_dir, sites=sites, received_before="20240215000000")
+    found = [tuple(map(str, r)) for r in stored.select(*prof.PROFILE_COLUMNS).collect()]
+    assert len(found) == len(set(found)) and set(found) == {r for r in whole if r[0] in names}
