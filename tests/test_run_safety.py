@@ -2,12 +2,14 @@
 
 import datetime as dt
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridledger.config import MONTHLY_RUN
 from gridledger.functions import codec
-from gridledger.operators import estimates, export
+from gridledger.operators import estimates, export, messages
 from gridledger.streaming import intake
 
 
@@ -19,23 +21,24 @@ def test_row_numbers_are_exact_on_a_large_shuffled_table(spark):
     assert sorted(r["count"] for r in numbered.groupBy("chunk_number").count().collect()) == [200_000, 500_000, 500_000]
 
 
-def test_late_deliveries_are_kept_across_batches_and_restarts(spark, scratch_dir):
+@pytest.mark.parametrize("keep", [intake.KEEP, 600])
+def test_deliveries_in_any_order_of_files_give_the_batch_result(spark, scratch_dir, keep):
+    rng = random.Random(keep)
     start = dt.datetime(2024, 3, 15, 10)
-    body = '{"run_type": "PROFILE", "identifier": "VAAA000001"}'  # a made-up message
-    # (delivery, message, minutes after the start): a new message half an hour old, and a repeat of an old one.
-    batches = [[(0, "a", 0)], [(1, "b", 60)], [(2, "c", 30), (3, "a", 1)], [(4, "a", 5)]]
+    body = '{"run_type": "Utility", "identifier": "VAAA000001"}'  # made-up messages, some redelivered for minutes, over two hours
+    rows = [(i, rng.choice("abcdefgh"), "queue", start + dt.timedelta(seconds=rng.choice([0, 900, 3600, 7000]) + 20 * rng.randint(0, 30)), 1, body)
+            for i in range(240)]
     source = os.path.join(scratch_dir, "in")
     os.makedirs(source)
-    seen = []
-    for batch in batches:
-        rows = [(i, m, "queue", start + dt.timedelta(minutes=t), 1, body) for i, m, t in batch]
-        spark.createDataFrame(rows, intake.DELIVERY).coalesce(1).write.mode("append").parquet(source)
-        stream = spark.readStream.schema(intake.DELIVERY).parquet(source)
-        query = (intake.accepted_deliveries(stream).writeStream
-                 .foreachBatch(lambda df, _: seen.extend(r["delivery_id"] for r in df.collect()))
-                 .option("checkpointLocation", os.path.join(scratch_dir, "state")).trigger(availableNow=True).start())
-        query.awaitTermination()
-    assert sorted(seen) == [0, 1, 2, 4]
+    for part in range(6):  # a restart from the checkpoint for each pair of files
+        spark.createDataFrame(rows[part::6], intake.DELIVERY).coalesce(1).write.mode("append").parquet(source)
+        if part % 2:
+            intake.run_intake(spark, source, f"{scratch_dir}/out", f"{scratch_dir}/state", 1, keep)
+    want = sorted(r.delivery_id for r in messages.dedupe_messages(spark.createDataFrame(rows, intake.DELIVERY)).collect())
+    assert sorted(r.delivery_id for r in intake.accepted_ids(spark, f"{scratch_dir}/out").collect()) == want
+    assert sorted(r.delivery_id for r in intake.read_accepted(spark, f"{scratch_dir}/out").collect()) == want
+    undecided = spark.read.parquet(f"{scratch_dir}/out/decisions").filter("accepted is null").count()
+    assert undecided > 0 if keep == 600 else undecided == 0
 
 
 def test_the_largest_hourly_values_do_not_stop_a_run(spark):
