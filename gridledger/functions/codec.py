@@ -6,13 +6,10 @@ the second field of ``ps``, and run-length quality ranges in the JSON arrays
 ``qm`` (flag), ``si`` and ``ei`` (first and last interval, 1-based,
 inclusive; a later range overrides an earlier one).
 
-Unpacking the integers is the one step that runs in Python: an Arrow-batched
-UDF reads each payload with ``numpy.frombuffer``, a handful of vectorised
-calls per batch of items instead of a string conversion per value.  The
-validity checks, the decimal scaling, quality expansion and resampling are
-native Spark expressions (``transform``, ``aggregate``, ``from_json``).  All
-expressions are total: malformed input yields null rather than an error, so
-ANSI mode never aborts a job on one bad item.
+Values and flags of an item are decoded together on Arrow batches: numpy reads,
+scales and resamples all items of one interval length at once.  The validity
+checks are native Spark expressions.  Malformed input yields null rather than an
+error, so ANSI mode never aborts a job on one bad item.
 """
 
 from __future__ import annotations
@@ -30,17 +27,6 @@ SLOTS = 48
 WIDTHS = (1, 2, 4, 8)
 
 
-def let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
-
-    Catalyst inlines a projected column into the expressions that use it.
-    When the use sits inside a higher-order function's lambda, the inlined
-    expression would be evaluated once per array element; binding it as the
-    argument of a one-element ``transform`` evaluates it exactly once.
-    """
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def decimal_sum(values, scale: int, field: str | None = None) -> Column:
     """Exact sum of an array of decimals at ``scale`` (``field`` picks a struct field).
 
@@ -70,105 +56,129 @@ def byte_width(data: Column, n: Column) -> Column:
     return F.when(w.isin(*WIDTHS), w)
 
 
-# Numpy types of the packed little-endian unsigned integers, by byte width.
-LITTLE_ENDIAN_UNSIGNED = {1: "<u1", 2: "<u2", 4: "<u4", 8: "<u8"}
+def item_decoder(half_hours: bool):
+    """The Arrow batch function that decodes whole meter-data items: values and quality flags.
 
+    It takes ``data``, the interval count ``n``, the byte ``width``, the decimal
+    ``scale`` and the quality ranges ``q`` (flags), ``s`` and ``e`` (first and last
+    interval), and gives ``values``, ``flags`` and whether the flags are ``complete``.
 
-def unpack_unsigned_batches():
-    """The Arrow batch function that unpacks ``n`` integers of ``width`` bytes from each payload.
-
-    It maps (binary, int, int) arrays to an ``array<decimal(20,0)>`` array:
-    null unless a payload holds exactly ``n * width`` bytes and ``width`` is
-    1, 2, 4 or 8; values are exact up to 2**64 - 1.  It is built in a closure
-    so that executors receive it by value and need only numpy and pyarrow,
-    not this package.
-    """
-    dtypes = dict(LITTLE_ENDIAN_UNSIGNED)
-
-    def unpack(data: pa.Array, n: pa.Array, width: pa.Array) -> pa.Array:
-        parts, offsets, missing = [], [0], []
-        total = 0
-        for payload, count, w in zip(data.to_pylist(), n.to_pylist(), width.to_pylist()):
-            ok = (payload is not None and count is not None and w in dtypes and count > 0
-                  and len(payload) == count * w)
-            if ok:
-                parts.append(np.frombuffer(payload, dtype=dtypes[w]).astype(np.uint64))
-                total += count
-            offsets.append(total)
-            missing.append(not ok)
-        flat = np.concatenate(parts) if parts else np.zeros(0, dtype=np.uint64)
-        values = pa.array(flat, type=pa.uint64()).cast(pa.decimal128(20, 0))
-        return pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), values,
-                                        mask=pa.array(missing, type=pa.bool_()))
-
-    return unpack
-
-
-def unpack_unsigned(data: Column, n: Column, width: Column) -> Column:
-    """Column form of :func:`unpack_unsigned_batches`, evaluated on Arrow batches.
-
-    The UDF is declared at each use (declaring one needs an active session),
-    so it never outlives the session it was made for.
-    """
-    return F.arrow_udf(unpack_unsigned_batches(), "array<decimal(20,0)>")(data, n, width)
-
+    Values are exact at ten digits, halves rounded up; one with more than 20 digits
+    before the point is null, and so are the values of an item that does not
+    decode.  Each range paints its flag over the ones before it; flags are null when
+    the ranges do not parse or differ in number.
 
-def decode_values(data: Column, n: Column, width: Column, scale: Column) -> Column:
-    """Unpack ``n`` little-endian unsigned integers of ``width`` bytes, divided by ``10**scale``.
+    With ``half_hours``, both come on 48 slots.  Finer values are summed.  Coarser
+    ones are split into equal parts, the last of which takes the remainder.  A group
+    of finer flags gives ``E`` if any flag is exactly that, else ``S``, else ``F``,
+    else its first flag.
 
-    The integers come from :func:`unpack_unsigned`; each is scaled by
-    multiplying with ``10 ** -scale``, built once per item.  Scales outside 0 to
-    18 are rare and go through exponent notation.  A value with more than 20
-    digits before the point becomes null.
+    Items of one interval length share numpy matrices.  The function is built in a
+    closure so that executors receive it by value and need only numpy and pyarrow.
     """
-    ok = n.isNotNull() & width.isNotNull() & scale.isNotNull()
-    usual = F.when(scale.between(0, 18), scale)
-    # 10 ** -scale, exact for scales up to 18.
-    power = F.concat(F.lit("0."), F.repeat(F.lit("0"), usual), F.lit("1")).cast("decimal(20,19)") * F.lit(10)
-    # Beyond these bounds every value is 0 or too large.
-    exponent = F.concat(F.lit("E"), (-F.greatest(F.lit(-40), F.least(scale, F.lit(60)))).cast("string"))
-    packed = F.struct(unpack_unsigned(data, n, width).alias("r"), power.cast("decimal(19,18)").alias("p"), exponent.alias("e"))
-
-    def scaled(p):
-        return F.transform(p["r"], lambda v: F.when(p["p"].isNotNull(), (v * p["p"]).cast(DEC)).otherwise(
-            F.concat(v.cast("string"), p["e"]).try_cast("decimal(30,10)").cast(DEC)))
-
-    return F.when(ok, let(packed, scaled))
-
-
-def parse_ranges(qm: Column, si: Column, ei: Column) -> Column:
-    """The three JSON arrays parsed once, as a struct ``q``, ``s``, ``e``."""
-    return F.struct(F.from_json(qm, T.ArrayType(T.StringType())).alias("q"),
-                    F.from_json(si, T.ArrayType(T.IntegerType())).alias("s"),
-                    F.from_json(ei, T.ArrayType(T.IntegerType())).alias("e"))
-
-
-def expand_flags(qm: Column, si: Column, ei: Column, n: Column) -> Column:
-    """One flag per interval: the flag of the last range covering it, null when none.
-
-    Null when the arrays do not parse or differ in length.  The JSON is parsed
-    once per item and bound to a lambda variable.
+    slots, digits = SLOTS, 10
+    dtypes = {1: "<u1", 2: "<u2", 4: "<u4", 8: "<u8"}
+    widest = np.uint64(2**64 - 1)
+
+    def exact_values(raw: list[int], scale: int) -> list[int | None]:
+        """Any scale and size, in plain integers of 10 ** -10."""
+        scale = max(-40, min(scale, 60))
+        shift = 10 ** abs(digits - scale)
+        ints = [v * shift if scale <= digits else (2 * v + shift) // (2 * shift) for v in raw]
+        ints = [v if v < 10 ** 30 else None for v in ints]
+        if not half_hours or len(ints) == slots:
+            return ints
+        if len(ints) > slots:
+            groups = [ints[i:i + len(ints) // slots] for i in range(0, len(ints), len(ints) // slots)]
+            return [None if None in g else sum(g) for g in groups]
+        parts = slots // len(ints)
+        shares = [(None if v is None else (2 * v + parts) // (2 * parts), v) for v in ints]
+        return [share if share is None or i < parts - 1 else v - share * (parts - 1) for share, v in shares for i in range(parts)]
+
+    def decimals(raw: np.ndarray, power: np.ndarray, exact: dict[int, int | None]) -> pa.Array:
+        """``raw * power`` as 128-bit decimals, from three parts of ``raw`` that can't overflow; ``exact`` replaces some."""
+        low, middle, high = (((raw >> np.uint64(shift)) & np.uint64((1 << 22) - 1)) * power for shift in (0, 22, 44))
+        words = np.empty((len(raw), 2), np.uint64)
+        words[:, 1] = (middle >> np.uint64(42)) + (high >> np.uint64(20))
+        for part in (middle << np.uint64(22), high << np.uint64(44)):
+            low = low + part
+            words[:, 1] += low < part
+        words[:, 0] = low
+        valid = np.ones(len(raw), bool)
+        for at, value in exact.items():
+            valid[at] = value is not None
+            words[at] = (value & 2**64 - 1, value >> 64) if value is not None else 0
+        bits = pa.py_buffer(np.packbits(valid, bitorder="little").tobytes()) if exact else None
+        return pa.Array.from_buffers(pa.decimal128(38, digits), len(raw), [bits, pa.py_buffer(words.tobytes())])
+
+    def lists(values: pa.Array, sizes: np.ndarray, valid: np.ndarray) -> pa.Array:
+        offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), values, mask=pa.array(~valid))
+
+    def decode(data: pa.Array, n: pa.Array, width: pa.Array, scale: pa.Array, q: pa.Array, s: pa.Array, e: pa.Array) -> pa.Array:
+        payloads, count = data.to_pylist(), n.fill_null(0).to_numpy()
+        width, scales = width.fill_null(0).to_numpy(), scale.fill_null(0).to_numpy().astype(np.int64)
+        usable = count > 0
+        if half_hours:
+            usable &= np.where(count >= slots, count % slots, slots % np.maximum(count, 1)) == 0
+        filled = usable & (width > 0) & scale.is_valid().to_numpy(zero_copy_only=False)
+        sizes = np.where(filled, slots if half_hours else count, 0)
+        starts = np.cumsum(sizes) - sizes
+        raw, power, exact = np.zeros(int(sizes.sum()), np.uint64), np.zeros(int(sizes.sum()), np.uint64), {}
+        for size, w in set(zip(count[filled].tolist(), width[filled].tolist())):
+            own = np.flatnonzero(filled & (count == size) & (width == w))
+            ints = np.frombuffer(b"".join(payloads[i] for i in own), dtypes[w]).reshape(-1, size).astype(np.uint64)
+            parts, group = (max(1, slots // size), max(1, size // slots)) if half_hours else (1, 1)
+            usual = (scales[own] >= 0) & (scales[own] <= digits) & (ints.max(axis=1) <= widest // np.uint64(group))
+            factor = 10 ** np.where(usual, digits - scales[own], 0)
+            usual &= factor % parts == 0
+            for row in np.flatnonzero(~usual):
+                exact.update(enumerate(exact_values(ints[row].tolist(), int(scales[own[row]])), int(starts[own[row]])))
+            if half_hours:
+                ints = np.repeat(ints, parts, axis=1).reshape(len(own), slots, group).sum(axis=2, dtype=np.uint64)
+            places = starts[own][:, None] + np.arange(ints.shape[1])
+            raw[places], power[places] = ints, (factor // parts).astype(np.uint64)[:, None]
+        values = lists(decimals(raw, power, exact), sizes, filled)
+
+        palette = {"E": 0, "S": 1, "F": 2}
+        sizes = np.where(usable, count, 0)
+        starts = np.cumsum(sizes) - sizes
+        codes, parsed = np.full(int(sizes.sum()), -1, np.int32), np.zeros(len(count), bool)
+        for i, (names, firsts, lasts) in enumerate(zip(q.to_pylist(), s.to_pylist(), e.to_pylist())):
+            if usable[i] and None not in (names, firsts, lasts) and len(names) == len(firsts) == len(lasts):
+                parsed[i] = True
+                painted = codes[starts[i]:starts[i] + sizes[i]]
+                for name, first, last in zip(names, firsts, lasts):
+                    if first is not None and last is not None and last > 0:
+                        painted[max(first, 1) - 1:last] = -1 if name is None else palette.setdefault(name, len(palette))
+        complete = parsed.copy()
+        complete[np.repeat(np.arange(len(count)), sizes)[codes < 0]] = False
+        if half_hours:
+            result = np.full((len(count), slots), -1, np.int32)
+            for size in set(count[complete].tolist()):
+                own = np.flatnonzero(complete & (count == size))
+                flags = codes[starts[own][:, None] + np.arange(size)]
+                flags = np.repeat(flags, max(1, slots // size), axis=1).reshape(len(own), slots, -1)
+                result[own] = flags[:, :, 0]
+                for code in (2, 1, 0):
+                    result[own] = np.where((flags == code).any(axis=2), code, result[own])
+            codes, sizes, parsed = result[complete].ravel(), np.where(complete, slots, 0), complete
+        flags = pa.array(list(palette), pa.string()).take(pa.array(codes, mask=codes < 0))
+        return pa.StructArray.from_arrays([values, lists(flags, sizes, parsed), pa.array(complete)], ["values", "flags", "complete"])
+
+    return decode
+
+
+def decode_item(data: Column, n: Column, width: Column, scale: Column, qm: Column, si: Column, ei: Column,
+                half_hours: bool = False) -> Column:
+    """Column form of :func:`item_decoder`: a struct of ``values``, ``flags`` and ``complete``.
+
+    The UDF is declared at each use (declaring one needs an active session), so it
+    never outlives the session it was made for.
     """
-
-    def expand(r):
-        q, s, e = r["q"], r["s"], r["e"]
-        ok = (q.isNotNull() & s.isNotNull() & e.isNotNull()
-              & (F.size(q) == F.size(s)) & (F.size(s) == F.size(e)) & r["n"].isNotNull())
-
-        def flag(i):
-            covering = F.filter(F.sequence(F.lit(1), F.size(q)),
-                                lambda k: (F.element_at(s, k) <= i) & (i <= F.element_at(e, k)))
-            return F.when(F.size(q) > 0, F.try_element_at(q, F.array_max(covering)))
-
-        return F.when(ok, F.transform(F.sequence(F.lit(1), r["n"]), flag))
-
-    ranges = parse_ranges(qm, si, ei)
-    return let(F.struct(ranges["q"].alias("q"), ranges["s"].alias("s"), ranges["e"].alias("e"), n.alias("n")),
-               expand)
-
-
-def flags_complete(flags: Column) -> Column:
-    return F.coalesce(flags.isNotNull() & ~F.exists(flags, lambda f: f.isNull()), F.lit(False))
+    ranges = [F.from_json(qm, T.ArrayType(T.StringType())), *(F.from_json(c, T.ArrayType(T.IntegerType())) for c in (si, ei))]
+    returns = f"struct<values:array<{DEC.simpleString()}>,flags:array<string>,complete:boolean>"
+    return F.arrow_udf(item_decoder(half_hours), returns)(data, n, width, scale, *ranges)
 
 
 def resample_ok(n: Column) -> Column:
@@ -176,55 +186,6 @@ def resample_ok(n: Column) -> Column:
     return n.isNotNull() & (((n >= SLOTS) & (n % SLOTS == 0)) | ((n < SLOTS) & (SLOTS % n == 0)))
 
 
-def resample_values(values: Column, n: Column) -> Column:
-    """Bring ``n`` values onto 48 half-hour slots keeping the day total exactly.
-
-    Finer data is summed in consecutive groups of ``n / 48``.  Coarser data is
-    split into ``48 / n`` equal parts at the decimal's scale; the last part
-    takes the remainder so that the parts add up to the value.
-    """
-    def finer(j):
-        k = (n / SLOTS).cast("int")
-        return decimal_sum(F.slice(values, j * k + 1, k), 10).cast(DEC)
-
-    def coarser(j):
-        k = (F.lit(SLOTS) / n).cast("int")
-        v = F.element_at(values, (j / k).cast("int") + 1).cast("decimal(31,10)")
-        part = (v / k.cast("decimal(2,0)")).cast("decimal(31,10)")
-        last = (v - part * (k - 1).cast("decimal(2,0)")).cast(DEC)
-        return F.when(j % k == k - 1, last).otherwise(part)
-
-    slots = F.sequence(F.lit(0), F.lit(SLOTS - 1))
-    return (F.when(~resample_ok(n) | values.isNull(), F.lit(None))
-            .when(n >= SLOTS, F.transform(slots, finer))
-            .otherwise(F.transform(slots, coarser)))
-
-
-def resample_flags(flags: Column, n: Column) -> Column:
-    """Bring ``n`` flags onto 48 slots.
-
-    A group of finer flags gives ``E`` if any flag is exactly ``E``, else ``S``,
-    else ``F``, else the group's first flag; coarser flags are repeated.
-    """
-
-    def finer(j):
-        k = (n / SLOTS).cast("int")
-        g = F.slice(flags, j * k + 1, k)
-        return (F.when(F.array_contains(g, "E"), "E")
-                .when(F.array_contains(g, "S"), "S")
-                .when(F.array_contains(g, "F"), "F")
-                .otherwise(F.element_at(g, 1)))
-
-    def coarser(j):
-        k = (F.lit(SLOTS) / n).cast("int")
-        return F.element_at(flags, (j / k).cast("int") + 1)
-
-    slots = F.sequence(F.lit(0), F.lit(SLOTS - 1))
-    return (F.when(~resample_ok(n) | flags.isNull(), F.lit(None))
-            .when(n >= SLOTS, F.transform(slots, finer))
-            .otherwise(F.transform(slots, coarser)))
-
-
 def direction(di: Column, sufx: Column) -> Column:
     """Stated direction, else ``I`` for import channels (first letter A, B, C, J, K, L), else ``E``."""
     return F.coalesce(di, F.when(F.substr(sufx, F.lit(1), F.lit(1)).isin(*IMPORT_LETTERS), "I"),

@@ -121,23 +121,20 @@ def materialize(df: DataFrame, *cols: str) -> DataFrame:
     return df.select(*keep, F.inline(packed))
 
 
-def with_decoded(items: DataFrame) -> DataFrame:
+def with_decoded(items: DataFrame, half_hours: bool = False) -> DataFrame:
     """Add the decoding columns of each item.
 
-    ``interval_count``, ``_width``, ``_scale``, ``values`` (decimals, null when
-    the payload does not decode) and ``flags`` (null when the quality arrays
-    are malformed), plus ``flags_complete``.
+    ``interval_count``, ``_width`` and ``_scale`` are null where invalid; ``values``,
+    ``flags`` and ``complete`` come from :func:`gridledger.functions.codec.item_decoder`.
+    Catalyst does not merge the generator into later projections and filters, so
+    each item is decoded once however many expressions read the result.
     """
     d = (items
          .withColumn("interval_count", codec.interval_count(F.col("ilen")))
          .withColumn("_scale", codec.decimal_scale(F.col("ps"))))
     d = d.withColumn("_width", codec.byte_width(F.col("data"), F.col("interval_count")))
-    d = d.select("*",
-                 codec.decode_values(F.col("data"), F.col("interval_count"), F.col("_width"),
-                                     F.col("_scale")).alias("values"),
-                 codec.expand_flags(F.col("qm"), F.col("si"), F.col("ei"), F.col("interval_count")).alias("flags"))
-    d = materialize(d, "values", "flags")
-    return d.withColumn("flags_complete", codec.flags_complete(F.col("flags")))
+    item = codec.decode_item(*[F.col(c) for c in ("data", "interval_count", "_width", "_scale", "qm", "si", "ei")], half_hours)
+    return d.select("*", F.inline(F.array(item)))
 
 
 def decode_intervals(raw: DataFrame) -> DataFrame:
@@ -148,31 +145,27 @@ def decode_intervals(raw: DataFrame) -> DataFrame:
 
 def expand_qualities(raw: DataFrame) -> DataFrame:
     d = with_decoded(raw)
-    return d.select("read_id", "flags", F.col("flags_complete").alias("complete"))
+    return d.select("read_id", "flags", "complete")
 
 
-def reject_reason(d: DataFrame):
+def reject_reason():
     """First reason a decoded item cannot become a profile, null when it can."""
-    n = F.col("interval_count")
-    return (F.when(~codec.resample_ok(n), "bad_interval_length")
+    return (F.when(~codec.resample_ok(F.col("interval_count")), "bad_interval_length")
             .when(F.col("_scale").isNull(), "bad_scale")
-            .when(F.col("values").isNull(), "bad_payload")
-            .when(~F.col("flags_complete"), "bad_quality"))
+            .when(F.col("_width").isNull(), "bad_payload")
+            .when(~F.col("complete"), "bad_quality"))
 
 
 def with_slots(items: DataFrame) -> DataFrame:
-    """Decode, resample to 48 slots and tag each item with its reject reason.
+    """Decode each item onto 48 slots and tag it with its reject reason.
 
     Adds ``slot_values`` (decimal(38,10)) and ``slot_qualities``, non-null
     exactly when ``reject_reason`` is null.
     """
-    d = with_decoded(items)
-    d = d.withColumn("reject_reason", reject_reason(d))
+    d = with_decoded(items, half_hours=True).withColumn("reject_reason", reject_reason())
     good = F.col("reject_reason").isNull()
-    d = d.select("*",
-                 F.when(good, codec.resample_values(F.col("values"), F.col("interval_count"))).alias("slot_values"),
-                 F.when(good, codec.resample_flags(F.col("flags"), F.col("interval_count"))).alias("slot_qualities"))
-    return materialize(d, "slot_values", "slot_qualities")
+    return (d.withColumn("slot_values", F.when(good, F.col("values"))).withColumn("slot_qualities", F.when(good, F.col("flags")))
+            .drop("values", "flags", "complete"))
 
 
 def resample_to_half_hours(raw: DataFrame) -> DataFrame:

@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridledger.config import MONTHLY_RUN
-from gridledger.functions import codec
-from gridledger.operators import estimates, export, messages
+from gridledger.operators import estimates, export, messages, reads
 from gridledger.streaming import intake
 
 
@@ -41,10 +40,12 @@ def test_deliveries_in_any_order_of_files_give_the_batch_result(spark, scratch_d
     assert undecided > 0 if keep == 600 else undecided == 0
 
 
-def test_the_largest_hourly_values_do_not_stop_a_run(spark):
-    values = F.array_repeat(F.lit(str(2**64 - 1)).cast(codec.DEC), 24)
-    slots = spark.range(1).select(codec.resample_values(values, F.lit(24)).alias("slots")).first()["slots"]
-    assert len(slots) == 48 and sum(slots) == 24 * (2**64 - 1)
+@pytest.mark.parametrize("intervals", [24, 48, 96])
+def test_the_largest_values_do_not_stop_a_run(spark, intervals):
+    row = (str(1440 // intervals), b"\xff" * 8 * intervals, "0,0", '["A"]', "[1]", f"[{intervals}]")
+    items = spark.createDataFrame([row], "ilen string, data binary, ps string, qm string, si string, ei string")
+    slots = reads.with_slots(items).first()["slot_values"]
+    assert len(slots) == 48 and sum(slots) == intervals * (2**64 - 1)
 
 
 def test_a_quarterly_read_is_spread_over_the_days_it_covers(spark):

@@ -28,8 +28,10 @@ day = dt.date
 def test_any_integer_scale_decodes(spark, ps, want):
     row = (1, "720", bytes([1, 12]), ps, '["A"]', "[1]", "[2]")
     items = spark.createDataFrame([row], "read_id long, ilen string, data binary, ps string, qm string, si string, ei string")
+    assert reads.decode_intervals(items).collect()[0]["values"] == want
     got = reads.with_slots(items).collect()[0]
-    assert got["values"] == want and got.reject_reason is None
+    assert got.reject_reason is None and len(got.slot_values) == 48
+    assert None in want or sum(got.slot_values) == sum(want)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
