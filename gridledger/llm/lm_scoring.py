@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridledger.llm.shared import checkpointed, id_and_text, mixed, slices, split_words, string_hashes, sums
 
-SLICE = 16 << 20
+SLICE = 6 << 20
 #: Bytes of text for each range of keys that is counted at once.
 RANGE = 16 << 20
 
@@ -64,7 +64,7 @@ def text_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def cut_into_slices(rows: DataFrame) -> DataFrame:
-    """Runs of ``rows`` with up to 16 MB of text, each in one compressed value under a number of its own."""
+    """Runs of ``rows`` with up to 6 MB of text, each in one compressed value under a number of its own."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             start = 0
@@ -136,8 +136,10 @@ def score_within(docs: DataFrame, target: Column, background: Column, scored: Co
     ``target`` and ``background`` tell which rows belong to each corpus, ``scored``
     which ones to score (all by default); null means no.  Both models have the same
     order, smoothing and vocabulary, so their losses differ by what the corpora say
-    alone.  Every word and every pair has a count of its own.  See
-    ``score_documents`` for the result.
+    alone.  Every word and every pair has a count of its own.  A document that is part
+    of a corpus is left out of that corpus's model while it is scored, so the score
+    tells what it is like, not whether it was counted.  Rows with the same or no id
+    are scored each on their own.  See ``score_documents`` for the result.
     """
     flags = {"target": target, "background": background, "scored": F.lit(True) if scored is None else scored}
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
@@ -148,17 +150,25 @@ def score_within(docs: DataFrame, target: Column, background: Column, scored: Co
 
     def score(own: pa.Table, found: pa.Table) -> pa.Table:
         rows, found = read_slice(own["rows"][0].as_py()), found.sort_by("range")
-        _, places, offsets = text_keys(rows["text"])
+        keys, places, offsets = text_keys(rows["text"])
         number, sizes = int(offsets[-1]), np.diff(offsets)
         word, pair = places[:number], places[number:2 * number]
         before = np.roll(word, 1)
         before[offsets[:-1][sizes > 0]] = places[2 * number:]
         result = {"doc_id": rows["doc_id"], "words": pa.array(sizes, pa.int64())}
+        doc = np.repeat(np.arange(len(sizes)), sizes)
+        _, same, often = np.unique(np.concatenate((doc, doc, np.flatnonzero(sizes))) * len(keys) + places, return_inverse=True, return_counts=True)
+        own = often[same].astype(np.int32)  # how often each use's key occurs in its own document
+        own_word, own_pair, own_before = own[:number], own[number:2 * number], np.roll(own[:number], 1)
+        own_before[offsets[:-1][sizes > 0]] = own[2 * number:]
+        del same, often
         for name, total in zip(("target", "background"), totals):
+            counted = rows[name].to_numpy(zero_copy_only=False)[doc]
             times = np.concatenate([np.empty(0), *(unpacked(t.as_py(), n.as_py()) for t, n in zip(found[name], found["number"]))])
             # Pair counts are backed by word counts, and those by one more use of each word and of all unknown ones.
-            single = smoothing * (times + 1) / (total + distinct + 1)
-            loss = np.log(times[before] + smoothing) - np.log(times[pair] + single[word])
+            single = smoothing * (times[word] - counted * own_word + 1) / (total - counted * sizes[doc] + distinct + 1)
+            loss = (np.log(times[before] - counted * own_before + smoothing)
+                    - np.log(times[pair] - counted * own_pair + single))
             result[f"{name}_loss"] = pa.array(sums(loss, offsets) / np.maximum(sizes, 1), mask=sizes == 0)
         return pa.table(result).filter(rows["scored"])
 
@@ -179,8 +189,8 @@ def score_documents(docs: DataFrame, models: PairModels, id_col: str = "doc_id",
 
     ``score`` is the target loss less the background loss for a word, in nats: the
     lower, the more a document resembles the target.  A text without words has null
-    losses and a null score.  ``score_within`` reads documents that are part of a
-    corpus only once.
+    losses and a null score.  Use ``score_within`` for documents that are part of a
+    corpus: it reads them once and leaves each out of the models that score it.
     """
     parts = [part.withColumn("part", F.lit(name)) for part, name in (
         (id_and_text(docs, id_col, text_col), "scored"), (models.target, "target"), (models.background, "background"))]

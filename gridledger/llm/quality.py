@@ -1,6 +1,5 @@
 """Quality classifier: heuristic labellers, their accuracies by expectation-maximisation, and a hashed linear scorer."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,8 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.llm.exact_dedup import FILTER_BLOCKS, cells_of, filter_of, mark_members
-from gridledger.llm.shared import batch_udf, mixed, slices, split_words, string_hashes, sums
+from gridledger.llm.shared import batch_udf, checkpointed, mixed, split_words, string_hashes, sums
 
 #: Common insults in English, one of the signs of an abusive text.
 INSULTS = ("""bastard clown disgusting dumb fool idiot idiotic imbecile jerk loser moron moronic pathetic scum scumbag
@@ -126,27 +124,6 @@ def feature_values(starts: np.ndarray) -> np.ndarray:
     return values
 
 
-def count_features(taught: DataFrame, cells: int) -> np.ndarray:
-    """How many texts have each feature, and how many of these are unfit.  Tasks add up their own rows first."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, cells))
-        for batch in batches:
-            start = 0
-            for texts in slices(batch["text"], SLICE) if len(batch) else ():
-                cell, starts = features(texts, cells)
-                unfit = batch["unfit"].slice(start, len(texts)).to_numpy()
-                total += np.bincount(cell, minlength=cells), np.bincount(cell, np.repeat(unfit, np.diff(starts)), cells)
-                start += len(texts)
-        used = np.flatnonzero(total[0])
-        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, total[:, used])], ["cell", "texts", "unfit"])
-
-    counts = (taught.select("text", "unfit").mapInArrow(count, "cell long, texts double, unfit double")
-              .groupBy("cell").agg(F.sum("texts").alias("texts"), F.sum("unfit").alias("unfit")).toArrow())
-    total = np.zeros((2, cells))
-    total[:, counts["cell"].to_numpy()] = counts["texts"].to_numpy(), counts["unfit"].to_numpy()
-    return total
-
-
 def emphasis(texts: np.ndarray, unfit: np.ndarray, share: float, prior: float = 10.0) -> np.ndarray:
     """How much each feature counts: the square of what it adds to the log odds that a text is unfit.
 
@@ -184,59 +161,52 @@ def fit_scorer(rows: list[np.ndarray], unfit: np.ndarray, scale: np.ndarray, pas
 
 
 def train_quality_scorer(docs: DataFrame, marks: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text",
-                         cells: int = 1 << 18, sample: int = 10_000) -> LinearScorer:
+                         cells: int = 1 << 18, sample: int = 10_000, surety: float = 0.9) -> LinearScorer:
     """Learn to tell unfit texts (noise, repetition, shouting, abuse) from the votes of the labellers.
 
     ``marks`` may hold reviewers' verdicts as ``doc_id`` and ``unfit`` (0 or 1);
     they are one more labeller, silent on most documents.  The labellers' accuracies
-    come from the votes on all documents.
-
-    The scorer learns from the reviewed documents: all of them tell which words are
-    signs, and about ``sample``, chosen by a hash of their ids, fit the weights.
-    The labellers miss abuse in words that they do not know, so documents without a
-    review are added only if less than a tenth of ``sample`` have one, and only
-    where the votes are clear.
+    come from the votes on all documents, and give each document the chance that it
+    is unfit.
+
+    These chances teach the scorer.  As the labellers miss abuse in words that they
+    do not know, only documents whose label is nearly as certain as the surest ones
+    take part (``surety`` of their certainty): with reviews, mostly the reviewed
+    ones.  About ``sample`` of them, chosen by a hash of their ids, fit the weights,
+    so the same input always gives the same scorer.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    voted = rows.select("doc_id", votes(F.col("text")).alias("votes"))
-    mark = F.lit(SILENT)
+    voted, mark = rows.select("doc_id", votes(F.col("text")).alias("votes")), F.lit(SILENT)
     if marks is not None:
         known = marks.dropna().groupBy("doc_id").agg(F.max("unfit").cast("int").alias("mark"))
         voted, mark = voted.join(known, "doc_id", "left"), F.coalesce("mark", F.lit(SILENT))
-    counts = voted.groupBy("votes", mark.alias("mark")).count().toPandas()
+    voted = checkpointed(voted.select("doc_id", "votes", mark.alias("mark")))
+    counts = voted.groupBy("votes", "mark").count().toPandas().sort_values(["votes", "mark"])
     digits = counts["votes"].to_numpy()[:, None] // 3 ** np.arange(len(MEASURES) + 1) % 3
     # Heuristics start as fairly good; reviewers are trusted whatever the heuristics say.
     start, weight = (np.array([a] * digits.shape[1] + [b]) for a, b in ((0.85, 0.998), (20.0, 1e12)))
     unfit = label_odds(np.column_stack((digits, counts["mark"])), counts["count"].to_numpy(float), start, weight)
+    certain = np.abs(2 * unfit - 1)
+    counts = counts.assign(unfit=unfit)[certain >= surety * certain.max(initial=0)]
 
-    reviewed = int(counts["count"][counts["mark"] != SILENT].sum())
-    if reviewed * 10 >= sample:
-        bloom = filter_of(known.select(F.explode(cells_of(F.col("doc_id"), FILTER_BLOCKS)).alias("cell")))
-        taught = mark_members(rows, F.col("doc_id"), bloom, "__maybe").filter("__maybe").join(known, "doc_id")
-        taught = taught.select("doc_id", "text", F.col("mark").cast("double").alias("unfit"))
-        number, total = reviewed, counts["count"][counts["mark"] == AGAINST].sum()
-    else:
-        clear = (counts["mark"] != SILENT) | (np.abs(unfit - 0.5) > 0.3)
-        number, total = int(counts["count"][clear].sum()), (counts["count"] * unfit)[clear].sum()
-        taught = rows.withColumn("votes", votes(F.col("text")))
-        if marks is not None:
-            taught = taught.join(known, "doc_id", "left")
-        labels = rows.sparkSession.createDataFrame(
-            [(int(v), int(m), float(u)) for v, m, u, c in zip(counts["votes"], counts["mark"], unfit, clear) if c], "votes long, mark int, unfit double")
-        taught = taught.withColumn("mark", mark).join(F.broadcast(labels), ["votes", "mark"]).select("doc_id", "text", "unfit")
-    scale = emphasis(*count_features(taught, cells), total / max(1, number))
-
-    share = min(1.0, sample / max(1, number))
-    chosen = taught.filter(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
+    labels = rows.sparkSession.createDataFrame(
+        [(int(v), int(m), float(u)) for v, m, u in zip(counts["votes"], counts["mark"], counts["unfit"])], "votes long, mark int, unfit double")
+    share = min(1.0, sample / max(1, int(counts["count"].sum())))
+    chosen = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000)
+    taught = (voted.filter(chosen & F.col("doc_id").isNotNull()).join(F.broadcast(labels), ["votes", "mark"])
+              .groupBy("doc_id").agg(F.max("unfit").alias("unfit")))
 
     def work(texts: pa.Array) -> pa.Array:
         cell, starts = features(texts, cells)
         return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(cell, pa.int32()))
 
-    table = chosen.select("unfit", batch_udf(lambda: work, "array<int>", SLICE)(F.col("text")).alias("cells")).toArrow()
-    own = table["cells"].combine_chunks()
-    starts = own.offsets.to_numpy()
-    return fit_scorer(np.split(own.values.to_numpy(), starts[1:-1]) if len(table) else [], table["unfit"].to_numpy(), scale)
+    # About ``sample`` ids and labels are broadcast, so no text shuffles.
+    table = (rows.join(F.broadcast(taught), "doc_id")
+             .select("doc_id", "unfit", batch_udf(lambda: work, "array<int>", SLICE)(F.col("text")).alias("cells")).toArrow().sort_by("doc_id"))
+    own, unfit = table["cells"].combine_chunks(), table["unfit"].to_numpy()
+    cell, starts = own.flatten().to_numpy(), np.concatenate(([0], np.cumsum(pc.list_value_length(own).to_numpy())))
+    used = np.bincount(cell, minlength=cells), np.bincount(cell, np.repeat(unfit, np.diff(starts)), cells)
+    return fit_scorer(np.split(cell, starts[1:-1]) if len(table) else [], unfit, emphasis(*used, unfit.mean() if len(table) else 0))
 
 
 def fitness(text: Column, scorer: LinearScorer) -> Column:
