@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridledger.llm.shared import checkpointed, id_and_text, mixed, slices, split_words, string_hashes, sums
 
-SLICE = 6 << 20
+SLICE = 11 << 20
 #: Bytes of text for each range of keys that is counted at once.
 RANGE = 16 << 20
 
@@ -64,7 +64,7 @@ def text_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def cut_into_slices(rows: DataFrame) -> DataFrame:
-    """Runs of ``rows`` with up to 6 MB of text, each in one compressed value under a number of its own."""
+    """Runs of ``rows`` with up to 11 MB of text, each in one compressed value under a number of its own."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             start = 0

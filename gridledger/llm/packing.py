@@ -1,7 +1,5 @@
 """Packing documents into fixed windows by a non-negative least-squares fit of length combinations."""
 
-import os
-import re
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
@@ -15,60 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.llm.shared import WordTable, batch_udf, binary_array, checkpointed, sums
+from gridledger.llm.token_counts import WordSplitter
 
 PIECES = "array<struct<start:bigint,length:bigint,doc_tokens:bigint,ids:binary>>"
-#: Words of printable ASCII and Latin letters, whose parts are found without the tokenizer's own splitting.
-PLAIN_WORD = re.compile(r"[!-~À-ÿ]+")
-PLAIN_PART = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
-
-
-def word_encoder(tokenizer_json: str):
-    """Encodes lists of words with a lower-casing, white-space-dropping tokenizer of the ``tokenizers`` library.
-
-    Parts of plain words, such as a word and the comma after it, are encoded once
-    however many words share them.
-    """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-
-    def encode_parts(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter(chain.from_iterable(found), np.int64, int(lengths.sum())), lengths
-
-    def encode_plain(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for low in range(0, len(parts), 16384):  # the library keeps much more than the ids of a call
-            some = parts[low:low + 16384]
-            whole = tokenizer.encode(" ".join(some), add_special_tokens=False)
-            ids.append(np.array(whole.ids, np.int64))
-            lengths.append(np.bincount(np.array(whole.word_ids, np.int64), minlength=len(some)))
-        return np.concatenate(ids), np.concatenate(lengths)
-
-    table = WordTable(encode_plain, most=400_000)
-
-    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        plain = np.array([PLAIN_WORD.fullmatch(w) is not None for w in words], bool)
-        parts = [PLAIN_PART.findall(w.lower()) for w, p in zip(words, plain) if p]
-        ids, lengths = table.look_up(pa.array(chain.from_iterable(parts), pa.string()))
-        other, other_lengths = encode_parts([w for w, p in zip(words, plain) if not p])
-        sizes = np.empty(len(words), np.int64)
-        sizes[plain], sizes[~plain] = sums(lengths, np.cumsum([0, *map(len, parts)])), other_lengths
-        flat = np.empty(int(sizes.sum()), np.int64)
-        from_plain = np.repeat(plain, sizes)
-        flat[from_plain], flat[~from_plain] = ids, other
-        return flat, sizes
-
-    return encode
 
 
 def pieces_of(text: Column, tokenizer_json: str, end_id: int, window: int) -> Column:
     """A text's token ids and ``end_id``, cut into windows and a rest; ``ids`` are little-endian unsigned 32-bit integers."""
     def make():
-        table = WordTable(word_encoder(tokenizer_json), most=300_000)
+        table = WordTable(WordSplitter(tokenizer_json, specials=False).encode, most=250_000)
 
         def work(texts: pa.Array) -> pa.Array:
             words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")

@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.llm.byte_bpe import NONE, merge_long
-from gridledger.llm.packing import PLAIN_PART, PLAIN_WORD
-from gridledger.llm.shared import WordTable, batch_udf, byte_runs, sums, text_bytes
+from gridledger.llm.shared import WordTable, batch_udf, byte_runs, gather, sums, text_bytes
 
+#: Words of printable ASCII and Latin letters, whose parts are found without the tokenizer's own splitting.
+PLAIN_WORD = re.compile(r"[!-~À-ÿ]+")
+PLAIN_PART = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 #: Symbols below 256 stand for a byte, those below 512 for the last byte of a word, the others for merges in order of rank.
 FIRST_MERGE = 512
 LONG_WORD = 1 << 14
@@ -21,10 +23,14 @@ SPACES = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 @dataclass
 class Merges:
-    """Sorted keys of the pairs that merge, and the symbol that each becomes; a lower symbol merges first."""
+    """Sorted keys of the pairs that merge, and the symbol that each becomes; a lower symbol merges first.
+
+    ``ids`` holds the token id of each symbol.
+    """
 
     keys: np.ndarray
     symbols: np.ndarray
+    ids: np.ndarray
 
     def merge(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The symbol of each pair, ``NONE`` where it does not merge."""
@@ -57,18 +63,22 @@ def read_merges(model: dict) -> Merges:
         keys.append(symbols[left] << 32 | symbols[right])
         if symbols.setdefault(left + right, FIRST_MERGE + len(keys) - 1) != FIRST_MERGE + len(keys) - 1:
             raise ValueError(f"two merges give the token {left + right!r}")
+    ids = np.zeros(FIRST_MERGE + len(keys), np.int64)
+    for token, symbol in symbols.items():
+        ids[symbol] = model["vocab"][token]
     keys = np.array(keys, np.int64)
     order = np.argsort(keys)
-    return Merges(keys[order], order + FIRST_MERGE)
+    return Merges(keys[order], order + FIRST_MERGE, ids)
 
 
-def merged_sizes(symbols: np.ndarray, lengths: np.ndarray, merges: Merges) -> np.ndarray:
-    """How many symbols remain of each sequence; sequences lie one after the other and are not empty.
+def merge_sequences(symbols: np.ndarray, lengths: np.ndarray, merges: Merges) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols that remain of all sequences, and how many of each; sequences lie one after the other and are not empty.
 
     In each round every sequence merges all occurrences of its lowest-ranked pair,
     from left to right.  Sequences without a pair to merge leave the arrays.
     """
-    sizes, number, lengths = lengths.copy(), np.arange(len(lengths)), lengths.copy()
+    sizes, number = lengths.copy(), np.arange(len(lengths))
+    order, remaining = [number[:0]], [symbols[:0]]
     found = np.full(len(symbols), NONE)
     found[:-1] = merges.merge(symbols[:-1], symbols[1:])
     found[np.cumsum(lengths) - 1] = NONE
@@ -78,6 +88,8 @@ def merged_sizes(symbols: np.ndarray, lengths: np.ndarray, merges: Merges) -> np
         if done.any():
             sizes[number[done]] = lengths[done]
             stays = np.repeat(~done, lengths)
+            order.append(number[done])
+            remaining.append(symbols[~stays])
             symbols, found = symbols[stays], found[stays]
             number, lengths, lowest = number[~done], lengths[~done], lowest[~done]
             if not len(number):
@@ -100,53 +112,74 @@ def merged_sizes(symbols: np.ndarray, lengths: np.ndarray, merges: Merges) -> np
         found[changed & ends] = NONE
         changed = np.flatnonzero(changed & ~ends)
         found[changed] = merges.merge(symbols[changed], symbols[changed + 1])
-    return sizes
-
-
-def token_counter(tokenizer_json: str):
-    """Counts the tokens of words without white space, as the ``tokenizers`` library does by default."""
-    from tokenizers import Tokenizer
-
-    setup = json.loads(tokenizer_json)
-    if any(t["lstrip"] or t["rstrip"] or t["single_word"] or t["normalized"] for t in setup["added_tokens"]):
-        raise ValueError("added tokens that depend on the text around them are not supported")
-    merges, tokenizer = read_merges(setup["model"]), Tokenizer.from_str(tokenizer_json)
-    special = re.compile("|".join(re.escape(t["content"]) for t in setup["added_tokens"]) or r"(?!)")
-    byte_of = str.maketrans({letter: chr(b) for b, letter in enumerate(byte_letters())})
-
-    def parts_of(word: str) -> tuple[list[bytes], int]:
+    order, starts = np.concatenate(order), np.empty(len(sizes), np.int64)
+    starts[order] = np.cumsum(sizes[order]) - sizes[order]
+    return gather(np.concatenate(remaining), starts, sizes), sizes
+
+
+def merge_parts(parts: pa.BinaryArray, merges: Merges) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of all parts of words one after the other, and how many belong to each part."""
+    data, offsets = text_bytes(parts)
+    lengths, symbols = np.diff(offsets), data.astype(np.int64)
+    symbols[offsets[1:] - 1] += 256
+    long = lengths > LONG_WORD
+    flat, sizes = merge_sequences(symbols[~np.repeat(long, lengths)], lengths[~long], merges) if not long.all() else (symbols[:0], lengths[:0])
+    if long.any():  # rounds over one huge part would take too long
+        starts, counts, found = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64), [flat]
+        starts[~long], counts[~long] = np.cumsum(sizes) - sizes, sizes
+        for i in np.flatnonzero(long):
+            found.append(merge_long(symbols[offsets[i]:offsets[i + 1]], merges))
+            starts[i], counts[i] = sum(map(len, found[:-1])), len(found[-1])
+        flat, sizes = gather(np.concatenate(found), starts, counts), counts
+    return flat, sizes
+
+
+class WordSplitter:
+    """Splits words without white space as a lower-casing vocabulary of the ``tokenizers`` library does."""
+
+    def __init__(self, tokenizer_json: str, specials: bool):
+        """With ``specials``, strings of special tokens in a text stand for these tokens."""
+        from tokenizers import Tokenizer
+
+        setup = json.loads(tokenizer_json)
+        if any(t["lstrip"] or t["rstrip"] or t["single_word"] or t["normalized"] for t in setup["added_tokens"]):
+            raise ValueError("added tokens that depend on the text around them are not supported")
+        self.merges, self.tokenizer = read_merges(setup["model"]), Tokenizer.from_str(tokenizer_json)
+        self.special = re.compile("|".join(re.escape(t["content"]) for t in setup["added_tokens"] if specials) or r"(?!)")
+        self.byte_of = str.maketrans({letter: chr(b) for b, letter in enumerate(byte_letters())})
+
+    def parts_of(self, word: str) -> tuple[list[bytes], int]:
         """The parts of a word that are merged on their own, and its number of special tokens."""
-        if PLAIN_WORD.fullmatch(word) and not special.search(word):
+        if PLAIN_WORD.fullmatch(word) and not self.special.search(word):
             return [p.encode() for p in PLAIN_PART.findall(word.lower())], 0
-        texts = special.split(word)
-        parts = [p for text in texts if text for p, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))]
-        return [p.translate(byte_of).encode("latin-1") for p in parts], len(texts) - 1
-
-    def count_parts(parts: pa.BinaryArray) -> np.ndarray:
-        data, offsets = text_bytes(parts)
-        lengths, symbols = np.diff(offsets), data.astype(np.int64)
-        symbols[offsets[1:] - 1] += 256
-        long, sizes = lengths > LONG_WORD, np.empty(len(lengths), np.int64)
-        for i in np.flatnonzero(long):  # rounds over one huge word would take too long
-            sizes[i] = len(merge_long(symbols[offsets[i]:offsets[i + 1]], merges))
-        if not long.all():
-            sizes[~long] = merged_sizes(symbols[~np.repeat(long, lengths)], lengths[~long], merges)
-        return sizes
-
-    def count(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [parts_of(w) for w in words]
+        texts, whole = self.special.split(word), self.tokenizer
+        parts = [p for text in texts if text for p, _ in whole.pre_tokenizer.pre_tokenize_str(whole.normalizer.normalize_str(text))]
+        return [p.translate(self.byte_of).encode("latin-1") for p in parts], len(texts) - 1
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all words one after the other, and how many each word has; special tokens are left out."""
+        found = [self.parts_of(w)[0] for w in words]
+        parts = pa.array([p for own in found for p in own], pa.binary()).dictionary_encode()
+        if not len(parts):
+            return np.empty(0, np.int64), np.zeros(len(words), np.int64)
+        flat, sizes = merge_parts(parts.dictionary, self.merges)
+        used = parts.indices.to_numpy()
+        ids = self.merges.ids[gather(flat, (np.cumsum(sizes) - sizes)[used], sizes[used])]
+        return ids, sums(sizes[used], np.cumsum([0, *map(len, found)]))
+
+    def count(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """One number for each word: how many tokens it has."""
+        found = [self.parts_of(w) for w in words]
         parts = pa.array([p for own, _ in found for p in own], pa.binary()).dictionary_encode()
-        sizes = count_parts(parts.dictionary)[parts.indices.to_numpy()] if len(parts) else np.empty(0, np.int64)
+        sizes = merge_parts(parts.dictionary, self.merges)[1][parts.indices.to_numpy()] if len(parts) else np.empty(0, np.int64)
         tokens = sums(sizes, np.cumsum([0, *(len(own) for own, _ in found)])) + np.array([n for _, n in found])
         return tokens, np.ones(len(words), np.int64)
 
-    return count
-
 
 def token_count(text: Column, tokenizer_json: str) -> Column:
     """The number of tokens of a text, without begin and end tokens."""
     def make():
-        table = WordTable(token_counter(tokenizer_json), most=500_000)
+        table = WordTable(WordSplitter(tokenizer_json, specials=True).count, most=500_000)
 
         def work(texts: pa.Array) -> pa.Array:
             data, offsets = text_bytes(texts)
