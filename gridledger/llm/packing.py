@@ -21,7 +21,7 @@ PIECES = "array<struct<start:bigint,length:bigint,doc_tokens:bigint,ids:binary>>
 def pieces_of(text: Column, tokenizer_json: str, end_id: int, window: int) -> Column:
     """A text's token ids and ``end_id``, cut into windows and a rest; ``ids`` are little-endian unsigned 32-bit integers."""
     def make():
-        table = WordTable(WordSplitter(tokenizer_json, specials=False).encode, most=250_000)
+        table = WordTable(WordSplitter(tokenizer_json, specials=False).encode, most=150_000)
 
         def work(texts: pa.Array) -> pa.Array:
             words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
@@ -40,7 +40,7 @@ def pieces_of(text: Column, tokenizer_json: str, end_id: int, window: int) -> Co
 
         return work
 
-    return batch_udf(make, PIECES, 4 << 20)(text)
+    return batch_udf(make, PIECES, 2 << 20)(text)
 
 
 def least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
