@@ -150,6 +150,33 @@ def transient_failures(jobs: DataFrame, errors: DataFrame, patterns, after_id: i
     return failed.join(e, (failed["id"] == e["id"]) & (e["creation_date"] >= failed["start_time"]), "left_semi")
 
 
+def error_cause(payload):
+    """The first line of an error in lower case, with numbers replaced by ``#``, so that errors of one cause read alike."""
+    first = F.lower(F.substring_index(F.coalesce(payload, F.lit("")), "\n", 1))
+    return F.regexp_replace(F.regexp_replace(first, "[0-9]+", "#"), r"^[ \t\r]+|[ \t\r]+$", "")
+
+
+def job_failure_causes(jobs: DataFrame, job_types: DataFrame, errors: DataFrame) -> DataFrame:
+    """Logged errors by job type and cause, with the jobs that each cause still keeps failed.
+
+    A job is kept failed by the errors logged since its last start.  Failed jobs
+    without any such error are counted under a null cause.  Errors are added up per
+    job first, so a cause that most jobs share does not gather its errors in one task.
+    """
+    named = jobs.join(job_types.select(F.col("id").alias("job_type_id"), F.col("name").alias("job_type")), "job_type_id", "left")
+    named = named.select(F.col("id").alias("job_id"), "job_type", "start_time", (F.col("status") == "ERROR").alias("failed"))
+    current = F.coalesce(F.col("failed") & (F.col("logged_at") >= F.col("start_time")), F.lit(False))
+    per_job = (errors.join(named, "job_id", "left").groupBy("job_type", error_cause(F.col("payload")).alias("cause"), "job_id")
+               .agg(F.count(F.lit(1)).alias("errors"), F.bool_or(current).alias("failed"),
+                    F.min("logged_at").alias("first_logged_at"), F.max("logged_at").alias("last_logged_at")))
+    unexplained = (named.filter("failed").join(per_job.filter("failed").select("job_id"), "job_id", "left_anti")
+                   .select("job_type", F.lit(None).cast("string").alias("cause"), "job_id", F.lit(0).cast("long").alias("errors"), "failed",
+                           *[F.lit(None).cast("timestamp_ntz").alias(c) for c in ("first_logged_at", "last_logged_at")]))
+    return (per_job.unionByName(unexplained).groupBy("job_type", "cause")
+            .agg(F.sum("errors").alias("errors"), F.count(F.lit(1)).alias("jobs"), F.count(F.when(F.col("failed"), 1)).alias("failed_jobs"),
+                 F.min("first_logged_at").alias("first_logged_at"), F.max("last_logged_at").alias("last_logged_at")))
+
+
 def run_sql(spark, statements, tables: dict, params: dict | None = None) -> DataFrame:
     """Run the caller's SQL statements in order over the given tables (as temporary views).
 

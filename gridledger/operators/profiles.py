@@ -8,7 +8,7 @@ so the data provider can be asked for a corrected file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -111,6 +111,30 @@ def insert_missing(existing: DataFrame, new: DataFrame, keys=PROFILE_KEY) -> Dat
     return existing.unionByName(fresh)
 
 
+def missing_ranges(registers: DataFrame, details: DataFrame, profiles: DataFrame, rejects: DataFrame, window) -> DataFrame:
+    """Unbroken ranges of days on which an active channel of ``registers`` has no profile.
+
+    A channel is expected on the days of the window that a current status period of
+    one of its registers covers.  ``rejected_days`` counts days whose data came but was
+    unusable.  A range ends at a day with a profile or one that is not expected.
+    """
+    day, channel = F.col("interval_date"), ["identifier", "nmi_suffix"]
+    last = F.date_sub(F.lit(window.end_exclusive), 1)
+    start, end = F.greatest("start_date", F.lit(window.start_inclusive)), F.least(F.coalesce("end_date", last), last)
+    expected = (registers.select(F.col("id").alias("meter_register_id"), "identifier", F.col("suffix_id").alias("nmi_suffix"))
+                .join(details.filter("status = 'C'"), "meter_register_id").filter(start <= end)
+                .select(*channel, F.explode(F.sequence(start, end)).alias("interval_date")).distinct())
+    unusable = rejects.select(F.col("ident").alias("identifier"), F.col("sufx").alias("nmi_suffix"), _day("idate").alias("interval_date"),
+                              F.lit(1).alias("rejected")).distinct()
+    missing = (expected.join(profiles.select(*PROFILE_KEY), list(PROFILE_KEY), "left_anti").join(unusable, list(PROFILE_KEY), "left"))
+    # Days of one range are as far apart as their numbers, so day less number is the same for all of them.
+    number = F.row_number().over(Window.partitionBy(*channel).orderBy("interval_date"))
+    return (missing.withColumn("_range", F.date_sub(day, number)).groupBy(*channel, "_range")
+            .agg(F.min(day).alias("start_inclusive"), F.date_add(F.max(day), 1).alias("end_exclusive"),
+                 F.count(F.lit(1)).cast("int").alias("days"), F.count("rejected").cast("int").alias("rejected_days"))
+            .drop("_range"))
+
+
 def restatements(items: DataFrame) -> DataFrame:
     """Site-days whose profile was added, removed or changed, from the decoded winners before and after.
 

@@ -74,3 +74,25 @@ def update_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger with matching rows set to done and their reason cleared."""
     entries, ledger = _ledger_inputs(Tables(spark, tables_dir))
     return led.update_ledger(ledger, led.latest_outcomes(entries, with_reason=False))
+
+
+def job_failure_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why workflow jobs fail: errors by job type and cause."""
+    t = Tables(spark, tables_dir)
+    return led.job_failure_causes(t.jobs, t.job_types, t.job_errors)
+
+
+JOB_FAILURE_CAUSES_SQL = r"""
+WITH logged AS (
+    SELECT t.name AS job_type, e.job_id, e.logged_at, coalesce(j.status = 'ERROR' AND e.logged_at >= j.start_time, false) AS counts,
+           trim(regexp_replace(lower(split_part(coalesce(e.payload, ''), chr(10), 1)), '[0-9]+', '#', 'g'), chr(32) || chr(9) || chr(13)) AS cause
+    FROM job_errors e LEFT JOIN jobs j ON j.id = e.job_id LEFT JOIN job_types t ON t.id = j.job_type_id)
+SELECT job_type, cause, count(*) AS errors, count(DISTINCT job_id) AS jobs, count(DISTINCT job_id) FILTER (counts) AS failed_jobs,
+       min(logged_at) AS first_logged_at, max(logged_at) AS last_logged_at
+FROM logged GROUP BY job_type, cause
+UNION ALL
+SELECT t.name, NULL, 0, count(*), count(*), NULL, NULL
+FROM jobs j LEFT JOIN job_types t ON t.id = j.job_type_id
+WHERE j.status = 'ERROR' AND j.id NOT IN (SELECT job_id FROM logged WHERE counts)
+GROUP BY t.name
+"""

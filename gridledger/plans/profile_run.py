@@ -383,3 +383,35 @@ SELECT s.identifier, DATE '2023-03-01' AS interval_date,
        (SELECT count(*) FROM site_day_profiles p WHERE p.identifier = s.identifier) AS rows
 FROM sites s
 """
+
+
+def missing_meter_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests to data providers: ranges of days for which active interval channels have no usable data."""
+    t = Tables(spark, tables_dir)
+    items = prof.profile_items(t.meter_reads, MONTHLY_RUN)
+    usable = prof.profiles_from_items(items).select(*prof.PROFILE_KEY, F.lit(None).cast("string").alias("reason"))
+    unusable = prof.rejects_from_items(items).select("ident", "sufx", "idate", "reason")
+    return prof.missing_ranges(regs.interval_meters(t.meter_registers, t.utilities), t.register_details, cut_lineage(usable),
+                               cut_lineage(unusable), MONTHLY_RUN)
+
+
+#: Over a view ``profiles`` of the site-day profiles and a view ``rejects`` of the rejected items.
+MISSING_METER_DATA_SQL = """
+WITH expected AS (
+    SELECT DISTINCT u.identifier, r.suffix_id AS nmi_suffix, CAST(d.day AS DATE) AS day
+    FROM meter_registers r JOIN utilities u ON u.id = r.utility_id JOIN register_details p ON p.meter_register_id = r.id,
+         range(DATE '2023-03-01', DATE '2024-03-01', INTERVAL 1 DAY) d(day)
+    WHERE (r.meter_installation_type LIKE 'COMMS%' OR r.meter_installation_type LIKE 'MR%') AND u.service_type = 'ELECTRICITY'
+      AND strlen(u.identifier) = 10 AND p.status = 'C' AND d.day >= p.start_date AND (p.end_date IS NULL OR d.day <= p.end_date)),
+missing AS (
+    SELECT e.*, EXISTS (SELECT 1 FROM rejects x WHERE x.ident = e.identifier AND x.sufx = e.nmi_suffix
+                        AND x.idate = strftime(e.day, '%Y%m%d')) AS rejected
+    FROM expected e WHERE NOT EXISTS (SELECT 1 FROM profiles p WHERE p.identifier = e.identifier AND p.nmi_suffix = e.nmi_suffix
+                                      AND p.interval_date = e.day)),
+marked AS (
+    SELECT *, sum(CASE WHEN day = before + 1 THEN 0 ELSE 1 END) OVER (PARTITION BY identifier, nmi_suffix ORDER BY day) AS run
+    FROM (SELECT *, lag(day) OVER (PARTITION BY identifier, nmi_suffix ORDER BY day) AS before FROM missing))
+SELECT identifier, nmi_suffix, min(day) AS start_inclusive, max(day) + 1 AS end_exclusive, count(*) AS days,
+       count(*) FILTER (rejected) AS rejected_days
+FROM marked GROUP BY identifier, nmi_suffix, run
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 S, L, I, D, TS, B = (T.StringType(), T.LongType(), T.IntegerType(), T.DateType(),
                      T.TimestampType(), T.BinaryType())
+NTZ = T.TimestampNTZType()
 ENERGY = T.DecimalType(20, 8)
 MONEY = T.DecimalType(18, 4)
 RATE = T.DecimalType(12, 6)
@@ -66,6 +67,12 @@ SCHEMAS: dict[str, T.StructType] = {
     "site_messages": _schema(
         ("delivery_id", L), ("message_id", S), ("event_source", S), ("received_at", TS),
         ("receive_count", I), ("body", S)),
+    "line_approvals": _schema(
+        ("id", L), ("line_id", L), ("rule_name", S), ("approved_by", S), ("approved_at", NTZ)),
+    "jobs": _schema(
+        ("id", L), ("job_type_id", L), ("status", S), ("created_at", NTZ), ("start_time", NTZ), ("end_time", NTZ)),
+    "job_types": _schema(("id", L), ("name", S)),
+    "job_errors": _schema(("id", L), ("job_id", L), ("logged_at", NTZ), ("payload", S)),
 }
 
 # Tables that do not grow with the number of sites: a few rows per

@@ -6,7 +6,8 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("meter_reads", "utilities", "utility_details", "meter_registers", "register_details", "accounts",
-          "account_utilities", "billed_reads", "line_items", "time_shifts", "tariffs", "site_messages")
+          "account_utilities", "billed_reads", "line_items", "time_shifts", "tariffs", "site_messages",
+          "line_approvals", "jobs", "job_types", "job_errors")
 
 
 def norm(v):

@@ -1,10 +1,13 @@
 """Every query with reference SQL returns exactly the rows of its statement."""
 
+import datetime as dt
 import sys
 
 import pytest
 
-from gridledger.plans import accrual_run, profile_run, validation_run
+from gridledger.operators import accruals
+from gridledger.plans import accrual_run, intake_run, profile_run, validation_run
+from gridledger.sources.tables import Tables
 from tests.helpers import assert_same
 
 CASES = {
@@ -23,6 +26,8 @@ CASES = {
     "open_accounts": (accrual_run.open_accounts, accrual_run.OPEN_ACCOUNTS_SQL),
     "account_summary": (accrual_run.account_summary, accrual_run.ACCOUNT_SUMMARY_SQL),
     "accrual_summary_report": (accrual_run.accrual_summary_report, accrual_run.ACCRUAL_SUMMARY_REPORT_SQL),
+    "held_revenue_report": (accrual_run.held_revenue_report, accrual_run.HELD_REVENUE_REPORT_SQL),
+    "job_failure_causes": (intake_run.job_failure_causes, intake_run.JOB_FAILURE_CAUSES_SQL),
     "page_rows": (accrual_run.page_rows, accrual_run.PAGE_ROWS_SQL),
     "export_table_chunks": (accrual_run.export_table_chunks, accrual_run.EXPORT_TABLE_CHUNKS_SQL),
     "monthly_line_items": (accrual_run.monthly_line_items, accrual_run.MONTHLY_LINE_ITEMS_SQL),
@@ -39,5 +44,22 @@ def test_query_matches_reference_sql(spark, data_root, folder, name):
     assert_same(query(spark, tables), tables, sql)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_missing_meter_data_matches_reference_sql(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    views = {"profiles": profile_run.site_day_profiles_for(Tables(spark, tables)).select("identifier", "nmi_suffix", "interval_date").toArrow(),
+             "rejects": profile_run.rejected_reads(spark, tables).select("ident", "sufx", "idate").toArrow()}
+    assert_same(profile_run.missing_meter_data(spark, tables), tables, profile_run.MISSING_METER_DATA_SQL, views)
+
+
+def test_held_lines_are_released_once_all_exceptions_are_approved(spark):
+    lines = spark.createDataFrame([(i, 7, "HOLD" if i < 5 else "BILLED") for i in range(1, 6)], "line_id long, account_id long, ili_state string")
+    done = dt.datetime(2024, 3, 1)
+    approvals = spark.createDataFrame([(1, "a", done), (1, "a", None), (2, "a", done), (2, "b", done), (3, "a", done), (3, "b", None), (5, "a", done)],
+                                      "line_id long, rule_name string, approved_at timestamp_ntz")
+    found = {r.line_id: (r.exceptions, r.released) for r in accruals.approve_exceptions(lines, approvals).collect()}
+    assert found == {1: (1, False), 2: (2, True), 3: (2, False), 4: (0, False)}
+
+
 if __name__ == "__main__":
     sys.exit(pytest.main([__file__]))
