@@ -107,7 +107,7 @@ def item_decoder(half_hours: bool):
         valid = np.ones(len(raw), bool)
         for at, value in exact.items():
             valid[at] = value is not None
-            words[at] = (value & 2**64 - 1, value >> 64) if value is not None else 0
+            words[at] = (value & 2**64 - 1, value >> 64 & 2**64 - 1) if value is not None else 0
         bits = pa.py_buffer(np.packbits(valid, bitorder="little").tobytes()) if exact else None
         return pa.Array.from_buffers(pa.decimal128(38, digits), len(raw), [bits, pa.py_buffer(words.tobytes())])
 
