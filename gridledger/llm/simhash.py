@@ -5,13 +5,12 @@ from __future__ import annotations
 from itertools import repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.llm.shared import attach_groups, batch_udf, checkpointed, components, id_and_text, join_sets, pair_groups
+from gridledger.llm.shared import attach_groups, batch_udf, checkpointed, components, id_and_text, join_sets, pair_groups, release_memory
 
 FINGERPRINT_BITS = 64
 SEED = 42
@@ -113,17 +112,18 @@ def near_links(codes: DataFrame, max_bits: int = 3, most: int = 8192) -> DataFra
     bundles = max(1, members.count() // (2 * most))
     grouped = grouped.select("code", F.xxhash64("shard", "tile_a", "tile_b").alias("tree"))
 
-    def link(rows: pd.DataFrame) -> pd.DataFrame:
+    def link(rows: pa.Table) -> pa.Table:
         code = rows["code"].to_numpy().view(np.uint64)
         forest = np.arange(len(code))
         for a, b in near_members(rows["tree"].to_numpy(), code, max_bits):
             forest = join_sets(forest, a, b)
         linked = np.flatnonzero(forest != np.arange(len(code)))
         signed = code.view(np.int64)
-        return pd.DataFrame({"a": signed[linked], "b": signed[forest[linked]]})
+        release_memory()
+        return pa.table({"a": signed[linked], "b": signed[forest[linked]]})
 
     return (grouped.groupBy(F.pmod("tree", F.lit(bundles)).alias("bundle"))
-            .applyInPandas(lambda rows: link(rows), "a long, b long"))
+            .applyInArrow(lambda rows: link(rows), "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
