@@ -125,9 +125,12 @@ def best_path(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.nda
 def identify(text: Column, model: LanguageModel, penalty: float = 12.0) -> Column:
     """The language with most letters in a text, its share of them, and the spans of words in one language.
 
-    A text without letters has language ``und``, score 0 and no spans.
+    A text without letters has language ``und``, score 0 and no spans, and so has
+    every text if no language was learned.
     """
     kind = "struct<lang:string,score:double,spans:array<struct<lang:string,first_word:bigint,words:bigint>>>"
+    if not model.languages:
+        return F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.array().alias("spans")).cast(kind)
     names = np.array([*model.languages, UNKNOWN], object)
     cells, width = model.loss.shape
 
