@@ -107,6 +107,9 @@ def run_window(runs: DataFrame) -> DataFrame:
                     F.col("run_date").alias("source_date")))
 
 
+#: Parts of error messages of connections and services that may work on the next attempt.
+TRANSIENT_ERRORS = ("request timeout", "Remotely closed", "Connection reset", "IllegalStateException", "AbruptTerminationException",
+                    "Could not acquire a connection")
 JOB_STATUSES = ("NEW", "READY", "INPROG", "ERROR", "EXIT", "HOLD", "DONE")
 
 
@@ -120,7 +123,7 @@ def job_status_report(jobs: DataFrame, job_types: DataFrame, after_id: int, limi
     is the percentage used for ERROR.
     """
     j = (jobs.filter(F.col("id") > after_id)
-         .join(job_types.select(F.col("id").alias("workflow_id"), F.col("name")), "workflow_id"))
+         .join(job_types.select(F.col("id").alias("job_type_id"), F.col("name")), "job_type_id"))
     counts = j.groupBy("name").pivot("status", list(JOB_STATUSES)).agg(F.count(F.lit(1))).na.fill(0)
     total = reduce(lambda a, b: a + b, [F.col(s) for s in JOB_STATUSES])
     rate = limits.get("error_rate", 0)
@@ -143,11 +146,15 @@ def high_water_mark(jobs: DataFrame) -> DataFrame:
 
 
 def transient_failures(jobs: DataFrame, errors: DataFrame, patterns, after_id: int) -> DataFrame:
-    """Failed jobs above a mark with an error logged at or after their start matching a transient pattern."""
-    match = reduce(lambda a, b: a | b, [F.col("payload").contains(p) for p in patterns])
-    e = errors.filter(match).select(F.col("workflow_instance_id").alias("id"), "creation_date")
+    """Failed jobs above a mark with an error logged at or after their start that contains a transient pattern in any case.
+
+    A job's last such error decides, so each job is compared with one row, however often it failed.
+    """
+    payload = F.lower("payload")
+    match = reduce(lambda a, b: a | b, [payload.contains(p.lower()) for p in patterns])
+    last = errors.filter(match).groupBy(F.col("job_id").alias("id")).agg(F.max("logged_at").alias("_last"))
     failed = jobs.filter((F.col("status") == "ERROR") & (F.col("id") > after_id))
-    return failed.join(e, (failed["id"] == e["id"]) & (e["creation_date"] >= failed["start_time"]), "left_semi")
+    return failed.join(last, "id").filter(F.col("_last") >= F.col("start_time")).select(*jobs.columns)
 
 
 def error_cause(payload):

@@ -76,6 +76,18 @@ def update_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return led.update_ledger(ledger, led.latest_outcomes(entries, with_reason=False))
 
 
+def job_status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs by type and status, with the decision to retry, give up, hold or complete; 1% of errors are accepted."""
+    t = Tables(spark, tables_dir)
+    return led.job_status_report(t.jobs, t.job_types, 0, {"error_rate": 1})
+
+
+def transient_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed jobs to submit again, as their errors are transient."""
+    t = Tables(spark, tables_dir)
+    return led.transient_failures(t.jobs, t.job_errors, led.TRANSIENT_ERRORS, 0)
+
+
 def job_failure_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Why workflow jobs fail: errors by job type and cause."""
     t = Tables(spark, tables_dir)
@@ -96,3 +108,19 @@ FROM jobs j LEFT JOIN job_types t ON t.id = j.job_type_id
 WHERE j.status = 'ERROR' AND j.id NOT IN (SELECT job_id FROM logged WHERE counts)
 GROUP BY t.name
 """
+
+JOB_STATUS_REPORT_SQL = """
+WITH counted AS (
+    SELECT t.name, count(*) AS total, count(*) FILTER (j.status IN ('NEW', 'READY', 'INPROG')) AS open,
+           count(*) FILTER (j.status = 'ERROR') AS errors, count(*) FILTER (j.status = 'EXIT') AS exits, count(*) FILTER (j.status = 'HOLD') AS held
+    FROM jobs j JOIN job_types t ON t.id = j.job_type_id GROUP BY t.name)
+SELECT name, total, CASE WHEN open > 0 THEN 'retry' WHEN errors > total / 100 OR exits > 0 THEN 'failed'
+                         WHEN held > 0 THEN 'on_hold' ELSE 'complete' END AS decision
+FROM counted
+"""
+
+TRANSIENT_FAILURES_SQL = f"""
+SELECT id FROM jobs j
+WHERE status = 'ERROR' AND EXISTS (SELECT 1 FROM job_errors e WHERE e.job_id = j.id AND e.logged_at >= j.start_time
+                                   AND regexp_matches(e.payload, '{"|".join(led.TRANSIENT_ERRORS)}', 'i'))
+"""

@@ -28,6 +28,8 @@ CASES = {
     "accrual_summary_report": (accrual_run.accrual_summary_report, accrual_run.ACCRUAL_SUMMARY_REPORT_SQL),
     "held_revenue_report": (accrual_run.held_revenue_report, accrual_run.HELD_REVENUE_REPORT_SQL),
     "job_failure_causes": (intake_run.job_failure_causes, intake_run.JOB_FAILURE_CAUSES_SQL),
+    "job_status_report": (intake_run.job_status_report, intake_run.JOB_STATUS_REPORT_SQL),
+    "transient_failures": (intake_run.transient_failures, intake_run.TRANSIENT_FAILURES_SQL),
     "page_rows": (accrual_run.page_rows, accrual_run.PAGE_ROWS_SQL),
     "export_table_chunks": (accrual_run.export_table_chunks, accrual_run.EXPORT_TABLE_CHUNKS_SQL),
     "monthly_line_items": (accrual_run.monthly_line_items, accrual_run.MONTHLY_LINE_ITEMS_SQL),

@@ -368,7 +368,7 @@ def test_error_budget(spark, done, fail, verdict):
                                                ("ERROR", 0, "failed"), ("EXIT", 0, "failed"), ("HOLD", 0, "on_hold"),
                                                ("DONE", 0, "complete"), ("NEW", 100, "complete")])
 def test_job_status_decisions(spark, status, limit, want):
-    jobs = spark.createDataFrame([(i, 1, status) for i in range(1, 101)], "id long, workflow_id long, status string")
+    jobs = spark.createDataFrame([(i, 1, status) for i in range(1, 101)], "id long, job_type_id long, status string")
     types = spark.createDataFrame([(1, "Workflow1")], "id long, name string")
     limits = {s: limit for s in led.JOB_STATUSES}
     assert led.job_status_report(jobs, types, 0, limits).first().decision == want
