@@ -176,17 +176,21 @@ def resample_to_half_hours(raw: DataFrame) -> DataFrame:
 QUALITY_FAMILIES = (("estimate", "E"), ("actual", "A"), ("substitute", "S"), ("final", "F"))
 
 
+def flagged(pairs, letter: str):
+    """The pairs whose flag ``q`` starts with a letter.
+
+    The letter is no argument of the lambda: a second one would be the position in the array.
+    """
+    return F.filter(pairs, lambda p: F.startswith(p["q"], F.lit(letter)))
+
+
 def quality_totals_cols(values: str = "slot_values", flags: str = "slot_qualities") -> list:
     """Day total and count overall and per flag family (first letter, case-sensitive)."""
     pairs = F.arrays_zip(F.col(values).alias("v"), F.col(flags).alias("q"))
     cols = [codec.decimal_sum(F.col(values), 10).cast(codec.DEC).alias("total_interval_value"),
             F.size(F.col(values)).alias("total_interval_count")]
-
-    def flagged(letter: str):  # a second lambda argument would be the position in the array
-        return F.filter(pairs, lambda p: F.startswith(p["q"], F.lit(letter)))
-
     for name, letter in QUALITY_FAMILIES:
-        fam = flagged(letter)
+        fam = flagged(pairs, letter)
         cols.append(codec.decimal_sum(fam, 10, "v").cast(codec.DEC).alias(f"total_{name}_value"))
         cols.append(F.size(fam).alias(f"total_{name}_count"))
     return cols

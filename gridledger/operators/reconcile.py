@@ -179,7 +179,7 @@ def _family_totals(unit):
     pairs = F.arrays_zip(F.col("slot_values").alias("v"), F.col("slot_qualities").alias("q"))
     out = []
     for name, letter in reads.QUALITY_FAMILIES:
-        fam = F.filter(pairs, lambda p, letter=letter: F.startswith(p["q"], F.lit(letter)))
+        fam = reads.flagged(pairs, letter)
         total = decimal_sum(fam, 8, "v")
         out.append(_kwh(total, unit).alias(f"total_{name}_value"))
         out.append(F.size(fam).alias(f"total_{name}_count"))
