@@ -36,7 +36,9 @@ def store_profile_run(spark: SparkSession, tables_dir: str, store_root: str, win
     if received_before is not None:
         raw = raw.filter(F.col("updt") < received_before)
     if sites is not None:
-        raw = raw.join(sites.select(F.col("identifier").alias("_site")), F.col("ident") == F.col("_site"), "left_semi")
+        # Stored first, so that the join can split the items of a large site.
+        listed = cut_lineage(sites.select(F.col("identifier").alias("_site")))
+        raw = reads.items_of(reads.in_window(reads.valid_reads(raw), window), listed, F.col("ident") == F.col("_site"))
     items = cut_lineage(prof.profile_items(raw, window))
     profiles = prof.profiles_from_items(items).select(*prof.PROFILE_COLUMNS, "file_stamp")
     store.replace_slice(profiles, f"{store_root.rstrip('/')}/profiles", window.run_date)
@@ -82,7 +84,7 @@ def refresh_sites(spark: SparkSession, tables_dir: str, store_root: str, request
         first, end = (F.date_format(c, key_format) if key_format else F.col(c) for c in ("first", "end"))
         return (F.col(site) == F.col("site")) & (F.col(day) >= first) & (F.col(day) < end)
 
-    items = reads.valid_reads(t.meter_reads).join(ranges, requested("ident", "idate", "yyyyMMdd"), "left_semi")
+    items = reads.items_of(reads.valid_reads(t.meter_reads), ranges, requested("ident", "idate", "yyyyMMdd"))
     fresh = cut_lineage(prof.profiles_from_items(reads.with_slots(reads.latest_reads(items)))
                         .select(*prof.PROFILE_COLUMNS, "file_stamp"))
     whole = fresh

@@ -147,3 +147,20 @@ def test_a_run_covers_the_listed_sites_and_the_data_of_its_time(spark, sf, scrat
     stored = store_run.store_profile_run(spark, sf, scratch_dir, sites=sites, received_before="20240215000000")
     found = [tuple(map(str, r)) for r in stored.select(*prof.PROFILE_COLUMNS).collect()]
     assert len(found) == len(set(found)) and set(found) == {r for r in whole if r[0] in names}
+
+
+def test_items_of_a_large_site_are_spread_over_tasks(spark):
+    days = spark.range(200).select(F.lit("SITE").alias("ident"), F.lit("E1").alias("sufx"), F.col("id").cast("string").alias("idate"),
+                                   F.lit("1").alias("updt"), F.lit("1").alias("fdte"), F.lit(0).alias("source_rank"), F.col("id").alias("read_id"))
+    sites = spark.createDataFrame([("SITE",)], "_site string")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        winners = reads.latest_reads(reads.items_of(days, sites, F.col("ident") == F.col("_site")))
+        counts = [r["count"] for r in winners.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(counts) == 200 and max(counts) < 100
