@@ -25,10 +25,13 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.functions.codec import decimal_sum
+from gridledger.functions.codec import SLOTS
 from gridledger.operators.reads import materialize
 
 READING_KEY = ("nmi", "read_date", "suffix_id", "serial", "register_id", "unit_of_measure")
@@ -77,6 +80,91 @@ def round_significant(x, digits: int = 6, top: int = 20, bottom: int = -12):
     return F.when(a < power(bottom), x.cast("decimal(38,12)")).otherwise(search(bottom, top))
 
 
+def band_folder():
+    """The Arrow batch function that folds the rows of each reading into its day vector.
+
+    It gives the vector as ``values``, their exact ``total`` and, for the file, them as
+    ``printed``: six decimals, halves to even, joined by commas.  Rows hold ``scalar``, ``start_row``, ``end_row`` and ``slot_values``.  Every slot
+    is computed once, from the last band that covers it, in whole units of
+    ``10**-12``; products that 64 bits can't hold are computed in plain integers.
+
+    The function is built in a closure so that executors receive it by value and
+    need only numpy and pyarrow.
+    """
+    slots, digits, kept, most = SLOTS, 12, 6, 4e18
+    powers = 10 ** np.arange(19, dtype=np.int64)
+
+    def units(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The low 64 bits of decimals as whole numbers, and which of them are all of the value."""
+        words = np.frombuffer(values.buffers()[1], np.int64).reshape(-1, 2)[values.offset:values.offset + len(values)]
+        return words[:, 0], words[:, 1] == words[:, 0] >> 63
+
+    def rounded(size, unit):
+        """Whole numbers rounded half-even to a multiple of ``unit``."""
+        whole, rest = size // unit, size % unit
+        return (whole + ((2 * rest > unit) | ((2 * rest == unit) & (whole % 2 == 1)))) * unit
+
+    def exact(value, scale: int, scalar, banded: bool) -> int:
+        product = int(value.scaleb(scale)) * (int(scalar.scaleb(kept)) if banded else 10 ** kept)
+        size, unit = abs(product), 10 ** max(0, scale + kept - digits)
+        size = (2 * size + unit) // (2 * unit)
+        size = int(rounded(size, 10 ** max(0, len(str(size)) - kept))) if banded else size
+        return size if product >= 0 else -size
+
+    def fold(rows: pa.Array) -> pa.Array:
+        row, counts = rows.flatten(), rows.value_lengths().to_numpy()
+        firsts = np.cumsum(counts) - counts
+        scalars, profiles = row.field("scalar"), row.field("slot_values").flatten()
+        start, end = (row.field(name).fill_null(0).to_numpy() for name in ("start_row", "end_row"))
+        bounded = row.field("start_row").is_valid().to_numpy(False) & row.field("end_row").is_valid().to_numpy(False)
+        slot = np.arange(slots)
+        chosen, banded = np.repeat(firsts[:, None], slots, axis=1), np.zeros((len(rows), slots), bool)
+        for k in range(counts.max(initial=0)):
+            own = np.flatnonzero(counts > k)
+            own = own[bounded[firsts[own] + k]]
+            at = firsts[own] + k
+            covered = (start[at][:, None] <= slot) & (slot < end[at][:, None])
+            chosen[own] = np.where(covered, at[:, None], chosen[own])
+            banded[own] |= covered
+        chosen, banded, source = chosen.ravel(), banded.ravel(), (chosen * slots + slot).ravel()
+
+        scale = profiles.type.scale
+        (value, value_fits), (scalar, scalar_fits) = units(profiles), units(scalars)
+        value, factor = value[source], np.where(banded, scalar[chosen], 10 ** kept)
+        usual = value_fits[source] & (scalar_fits[chosen] | ~banded) & (np.abs(value.astype(float) * factor) < most)
+        usual &= scale + kept == digits
+        product = np.where(usual, value, 0) * np.where(usual, factor, 0)
+        size = np.abs(product)
+        unit = powers[np.maximum(np.searchsorted(powers, size, "right") - kept, 0)]
+        size = np.where(banded, rounded(size, unit), size)
+        words = np.empty((len(size), 2), np.int64)
+        words[:, 0] = np.where(product < 0, -size, size)
+        words[:, 1] = words[:, 0] >> 63
+        valid = profiles.is_valid().to_numpy(False)[source]
+        for i in np.flatnonzero(~usual & valid):
+            number = exact(profiles[source[i]].as_py(), scale, scalars[chosen[i]].as_py(), banded[i])
+            words[i] = np.frombuffer(number.to_bytes(16, "little", signed=True), np.int64)
+        bits = pa.py_buffer(np.packbits(valid, bitorder="little").tobytes())
+        values = pa.Array.from_buffers(pa.decimal128(38, digits), len(size), [bits, pa.py_buffer(words.tobytes())])
+        texts = pc.round(values, 6, "half_to_even").cast(pa.decimal128(38, 6), safe=False).cast(pa.string())
+        ends = pa.array(np.arange(len(rows) + 1) * slots, pa.int32())
+        vectors = pa.ListArray.from_arrays(ends, values)
+
+        known = valid.reshape(-1, slots).all(axis=1)
+        small = usual.reshape(-1, slots).all(axis=1) & (size.astype(float).reshape(-1, slots).sum(axis=1) < most)
+        sums = np.where(small[:, None], words[:, 0].reshape(-1, slots), 0).sum(axis=1)
+        parts, words = words.reshape(-1, slots, 2), np.stack([sums, sums >> 63], axis=1)
+        for i in np.flatnonzero(known & ~small):
+            total = sum(int.from_bytes(part.tobytes(), "little", signed=True) for part in parts[i])
+            words[i] = np.frombuffer(total.to_bytes(16, "little", signed=True), np.int64)
+        bits = pa.py_buffer(np.packbits(known, bitorder="little").tobytes())
+        totals = pa.Array.from_buffers(values.type, len(rows), [bits, pa.py_buffer(words.tobytes())])
+        return pa.StructArray.from_arrays([vectors, totals, pc.binary_join(pa.ListArray.from_arrays(ends, texts), ",")],
+                                          ["values", "total", "printed"])
+
+    return fold
+
+
 def fold_readings(gaps: DataFrame) -> DataFrame:
     """One row per reading: the band-scaled day vector and its exact total.
 
@@ -84,26 +172,15 @@ def fold_readings(gaps: DataFrame) -> DataFrame:
     are then applied in order: a row with both bounds writes slots
     ``[start_row, end_row)`` as its own values times its scalar (rounded to
     six significant digits), so a later band overrides an earlier one and
-    scales do not compound.  The fold runs once per reading and the vector is
-    materialised before its total and the sign filter read it.
+    scales do not compound.  The fold runs once per reading; its result is
+    materialised before later steps read it.
     """
-    rows = gaps.withColumn("scalar", clean_scalar(F.col("scalar")))
+    rows = gaps.withColumn("scalar", clean_scalar(F.col("scalar")).cast("decimal(12,6)"))
     g = (rows.groupBy(*READING_KEY, "nmi_range_start")
          .agg(F.array_sort(F.collect_list(F.struct("seq", "scalar", "start_row", "end_row", "slot_values"))).alias("_rows")))
-
-    def apply_band(acc, r):
-        banded = r["start_row"].isNotNull() & r["end_row"].isNotNull()
-        scaled = F.transform(acc, lambda a, i: F.when(
-            (r["start_row"] <= i) & (i < r["end_row"]),
-            round_significant((F.element_at(r["slot_values"], i + 1) * r["scalar"]).cast("decimal(38,12)")))
-            .otherwise(a))
-        return F.when(banded, scaled).otherwise(acc)
-
-    base = F.element_at("_rows", 1)["slot_values"].cast(f"array<{VALUE_TYPE}>")
     g = g.select(*READING_KEY, "nmi_range_start", F.element_at("_rows", 1)["seq"].alias("first_seq"),
-                 F.aggregate("_rows", base, apply_band).alias("values"))
-    g = materialize(g, "values")
-    return materialize(g.withColumn("total", decimal_sum(F.col("values"), 12)), "total")
+                 F.arrow_udf(band_folder(), f"struct<values:array<{VALUE_TYPE}>,total:{VALUE_TYPE},printed:string>")("_rows").alias("_day"))
+    return materialize(g, "_day").select("*", "_day.*").drop("_day")
 
 
 def csv_field(c):
@@ -114,16 +191,15 @@ def csv_field(c):
 
 
 def render_lines(readings: DataFrame, configs: DataFrame, now: dt.datetime) -> DataFrame:
-    """The ``200`` and ``300`` lines of each reading whose exact day total is not negative."""
+    """Add ``lines``, the ``200`` and ``300`` lines of each reading; null unless its exact day total is 0 or more."""
     stamp = (now - dt.timedelta(days=UPDATE_STAMP_AGE_DAYS)).strftime("%Y%m%d%H%M%S")
-    printed = F.array_join(F.transform("values", lambda v: F.bround(v, 6).cast("decimal(38,6)").cast("string")), ",")
-    r = readings.filter(F.col("total") >= 0).join(configs, ["nmi", "read_date"], "left")
+    r = readings.join(configs, ["nmi", "read_date"], "left")
     line200 = F.concat_ws(",", F.lit("200"), csv_field(F.col("nmi")), csv_field(F.col("config")),
                           csv_field(F.col("register_id")), csv_field(F.col("suffix_id")), csv_field(F.col("suffix_id")),
                           csv_field(F.col("serial")), csv_field(F.col("unit_of_measure")), F.lit(INTERVAL_LENGTH), F.lit(""))
-    line300 = F.concat_ws(",", F.lit("300"), F.date_format("read_date", "yyyyMMdd"), printed,
+    line300 = F.concat_ws(",", F.lit("300"), F.date_format("read_date", "yyyyMMdd"), F.col("printed"),
                           F.lit(QUALITY_METHOD), F.lit(""), F.lit(""), F.lit(stamp), F.lit(""))
-    return r.withColumn("lines", F.concat(line200, F.lit(CRLF), line300))
+    return r.withColumn("lines", F.when(F.col("total") >= 0, F.concat(line200, F.lit(CRLF), line300)))
 
 
 def channel_configs(gaps: DataFrame) -> DataFrame:
@@ -137,21 +213,25 @@ def file_name(now: dt.datetime, from_party: str, to_party: str):
 
 
 def assemble_files(lines: DataFrame, now: dt.datetime, from_party: str, to_party: str) -> DataFrame:
-    """One file per site range: header, reading lines in input order, trailer; with MD5 and length."""
+    """One file per site range: header, reading lines in input order, trailer; with MD5 and length.
+
+    ``negative`` and ``positive`` count the range's readings by the sign of their total.
+    A range without any line has a row too, with 0 ``rows_written`` and no file.
+    """
     header = f"100,NEM12,{now.strftime('%Y%m%d%H%M')},{from_party},{to_party}"
     body = (lines.groupBy("nmi", "nmi_range_start")
-            .agg(F.array_sort(F.collect_list(F.struct("first_seq", "lines"))).alias("_l"),
-                 F.count(F.lit(1)).alias("rows_written")))
-    content = F.concat(F.lit(header + CRLF), F.array_join(F.transform("_l", lambda x: x["lines"]), CRLF),
-                       F.lit(CRLF + "900" + CRLF))
+            .agg(F.array_sort(F.collect_list(F.when(F.col("lines").isNotNull(), F.struct("first_seq", "lines")))).alias("_l"),
+                 F.count("lines").alias("rows_written"), F.count_if(F.col("total") < 0).alias("negative"),
+                 F.count_if(F.col("total") > 0).alias("positive")))
+    written = F.col("rows_written") > 0
+    content = F.when(written, F.concat(F.lit(header + CRLF), F.array_join(F.col("_l")["lines"], CRLF), F.lit(CRLF + "900" + CRLF)))
     return (body.withColumn("content", content).drop("_l")
-            .withColumn("file_name", file_name(now, from_party, to_party))
+            .withColumn("file_name", F.when(written, file_name(now, from_party, to_party)))
             .withColumn("content_md5", F.base64(F.unhex(F.md5(F.encode("content", "UTF-8")))))
             .withColumn("content_length", F.octet_length(F.encode("content", "UTF-8"))))
 
 
-def nem12_outcomes(sites: DataFrame, gaps: DataFrame, readings: DataFrame, files: DataFrame,
-                   run_date, key_prefix: str) -> DataFrame:
+def nem12_outcomes(sites: DataFrame, gaps: DataFrame, files: DataFrame, run_date, key_prefix: str) -> DataFrame:
     """Per site range: rows counted and written, ``PASS``/``FAIL``, reason and file key.
 
     A site fails on its first invalid gap row (reason from validation, 0 rows
@@ -159,17 +239,15 @@ def nem12_outcomes(sites: DataFrame, gaps: DataFrame, readings: DataFrame, files
     ``Some days have no profile data`` (a gap row without a segment profile),
     ``Some rows have negative profile data`` (a reading dropped as negative)
     or ``All rows are zero values`` (no positive reading, no other reason).
-    A file exists only for a passing site with at least one written reading.
+    A file exists only for a passing site with at least one written reading; its
+    name, MD5 and length follow.
     """
     s = sites.select(F.col("identifier").alias("nmi"), F.col("start_inclusive").alias("nmi_range_start"),
                      "end_exclusive")
     counted = gaps.groupBy("nmi", "nmi_range_start").agg(
         F.count(F.lit(1)).alias("rows_counted"), F.count_if(F.col("slot_values").isNull()).alias("without_profile"),
         F.min_by(F.col("_reason"), F.when(F.col("_reason").isNotNull(), F.col("seq"))).alias("fail_reason"))
-    judged = readings.groupBy("nmi", "nmi_range_start").agg(
-        F.count_if(F.col("total") < 0).alias("negative"), F.count_if(F.col("total") > 0).alias("positive"))
-    d = (s.join(counted, ["nmi", "nmi_range_start"], "left").join(judged, ["nmi", "nmi_range_start"], "left")
-         .join(files.select("nmi", "nmi_range_start", "rows_written", "file_name"), ["nmi", "nmi_range_start"], "left"))
+    d = s.join(counted, ["nmi", "nmi_range_start"], "left").join(files.drop("content"), ["nmi", "nmi_range_start"], "left")
     rows_counted = F.coalesce("rows_counted", F.lit(0))
     failed = F.col("fail_reason").isNotNull()
     reason = (F.when(failed, F.col("fail_reason"))
@@ -184,7 +262,7 @@ def nem12_outcomes(sites: DataFrame, gaps: DataFrame, readings: DataFrame, files
                     F.col("nmi_range_start").alias("start_inclusive"), "end_exclusive",
                     rows_counted.cast("long").alias("rows_counted"), written.cast("long").alias("rows_written"),
                     F.when(failed, "FAIL").otherwise("PASS").alias("status"), reason.alias("reason"),
-                    key.alias("s3_key"))
+                    key.alias("s3_key"), "file_name", "content_md5", "content_length")
 
 
 def build_files(gaps: DataFrame, sites: DataFrame, now: dt.datetime, run_date, from_party: str = "RETAILER",
@@ -196,8 +274,8 @@ def build_files(gaps: DataFrame, sites: DataFrame, now: dt.datetime, run_date, f
     readings = fold_readings(ok.filter(F.col("slot_values").isNotNull()))
     lines = render_lines(readings, channel_configs(ok), now)
     files = assemble_files(lines, now, from_party, to_party)
-    outcomes = nem12_outcomes(sites, g, readings, files, run_date, key_prefix)
-    return files, outcomes
+    outcomes = nem12_outcomes(sites, g, files, run_date, key_prefix)
+    return files.filter("rows_written > 0").drop("negative", "positive"), outcomes
 
 
 def write_files(files: DataFrame, out_dir: str) -> None:

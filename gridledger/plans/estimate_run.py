@@ -79,15 +79,13 @@ def nem12_file_content(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nem12_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger outcome of every site range of the estimate run."""
     _, outcomes = _files(Tables(spark, tables_dir))
-    return outcomes
+    return outcomes.drop("file_name", "content_md5", "content_length")
 
 
 def nem12_missing_day_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The estimate job's result: each site range's outcome with its file's name, MD5 and length."""
-    files, outcomes = _files(Tables(spark, tables_dir))
-    meta = files.select(F.col("nmi").alias("identifier"), F.col("nmi_range_start").alias("start_inclusive"),
-                        "file_name", "content_md5", "content_length")
-    return outcomes.join(meta, ["identifier", "start_inclusive"], "left")
+    _, outcomes = _files(Tables(spark, tables_dir))
+    return outcomes.select("identifier", "start_inclusive", *[c for c in outcomes.columns if c not in ("identifier", "start_inclusive")])
 
 
 def nem12_files_written(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ ones, with values chosen so that each rule's boundary is visible.
 """
 
 import datetime as dt
+import functools
 import os
 from decimal import Decimal
 
@@ -261,6 +262,29 @@ def test_six_significant_digits_inside_bands_only(spark):
     assert D(r["values"][0]) == D("12.3457") and D(r["values"][30]) == D("12.345678")
 
 
+def test_folded_days_are_exact_at_any_size(spark):
+    from decimal import ROUND_HALF_EVEN, Context
+    ctx, wide = Context(prec=6, rounding=ROUND_HALF_EVEN), Context(prec=60)
+    vals = [D(v) for v in ("0", "0.000001", "-0.123456", "1.000005", "99999.95", "-12345.678901", "12345678901234.567891",
+                           "-99999999999999.999999")] * 6
+    for scalar in (D("1.234565"), D("0.000001"), D("999999.999999")):
+        g = _gaps(spark, [(scalar, 0, 40), (D(1), None, 3)], vals).withColumnRenamed("start_inclusive", "nmi_range_start")
+        r = nem12.fold_readings(g).first()
+        want = [ctx.plus(wide.multiply(v, scalar)) if i < 40 else v for i, v in enumerate(vals)]
+        assert r["values"] == want
+        assert r["total"] == functools.reduce(wide.add, want)
+        assert r["printed"].split(",") == [f"{v.quantize(D('0.000001'), ROUND_HALF_EVEN, wide) + 0:f}" if abs(v) < 1
+                                           else f"{v.quantize(D('0.000001'), ROUND_HALF_EVEN, wide):f}" for v in want]
+
+
+def test_each_reading_is_folded_once_for_files_and_outcomes(spark):
+    _, outcomes = nem12.build_files(_gaps(spark, [(D(2), 0, 24)]), _sites(spark), NOW, "2023-10-01")
+    plan = outcomes._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    o = outcomes.first()
+    assert (o.rows_written, o.file_name in o.s3_key, o.content_length > 0) == (1, True, True)
+
+
 def test_six_significant_digits_match_decimal_rounding_at_every_magnitude(spark):
     from decimal import ROUND_HALF_EVEN, Context
     ctx = Context(prec=6, rounding=ROUND_HALF_EVEN)
