@@ -12,8 +12,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.llm.shared import WordTable, batch_udf, binary_array, checkpointed, sums
-from gridledger.llm.token_counts import WordSplitter
+from gridledger.llm.shared import batch_udf, binary_array, checkpointed, sums
+from gridledger.llm.token_counts import WordEncoder, WordSplitter
 
 PIECES = "array<struct<start:bigint,length:bigint,doc_tokens:bigint,ids:binary>>"
 
@@ -21,11 +21,11 @@ PIECES = "array<struct<start:bigint,length:bigint,doc_tokens:bigint,ids:binary>>
 def pieces_of(text: Column, tokenizer_json: str, end_id: int, window: int) -> Column:
     """A text's token ids and ``end_id``, cut into windows and a rest; ``ids`` are little-endian unsigned 32-bit integers."""
     def make():
-        table = WordTable(WordSplitter(tokenizer_json, specials=False).encode, most=150_000)
+        encoder = WordEncoder(WordSplitter(tokenizer_json, specials=False))
 
         def work(texts: pa.Array) -> pa.Array:
             words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
-            ids, lengths = table.look_up(words.flatten())
+            ids, lengths = encoder.encode(words.flatten())
             tokens = sums(lengths, words.offsets.to_numpy() - words.offsets[0].as_py())
             ids = np.insert(ids, np.cumsum(tokens), end_id)
             tokens = tokens + 1

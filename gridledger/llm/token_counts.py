@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -145,7 +146,8 @@ class WordSplitter:
         if any(t["lstrip"] or t["rstrip"] or t["single_word"] or t["normalized"] for t in setup["added_tokens"]):
             raise ValueError("added tokens that depend on the text around them are not supported")
         self.merges, self.tokenizer = read_merges(setup["model"]), Tokenizer.from_str(tokenizer_json)
-        self.special = re.compile("|".join(re.escape(t["content"]) for t in setup["added_tokens"] if specials) or r"(?!)")
+        self.marks = [t["content"] for t in setup["added_tokens"] if specials]
+        self.special = re.compile("|".join(map(re.escape, self.marks)) or r"(?!)")
         self.byte_of = str.maketrans({letter: chr(b) for b, letter in enumerate(byte_letters())})
 
     def parts_of(self, word: str) -> tuple[list[bytes], int]:
@@ -156,16 +158,21 @@ class WordSplitter:
         parts = [p for text in texts if text for p, _ in whole.pre_tokenizer.pre_tokenize_str(whole.normalizer.normalize_str(text))]
         return [p.translate(self.byte_of).encode("latin-1") for p in parts], len(texts) - 1
 
-    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all words one after the other, and how many each word has; special tokens are left out."""
-        found = [self.parts_of(w)[0] for w in words]
-        parts = pa.array([p for own in found for p in own], pa.binary()).dictionary_encode()
-        if not len(parts):
-            return np.empty(0, np.int64), np.zeros(len(words), np.int64)
-        flat, sizes = merge_parts(parts.dictionary, self.merges)
-        used = parts.indices.to_numpy()
-        ids = self.merges.ids[gather(flat, (np.cumsum(sizes) - sizes)[used], sizes[used])]
-        return ids, sums(sizes[used], np.cumsum([0, *map(len, found)]))
+    def split(self, words: pa.StringArray) -> tuple[pa.BinaryArray, np.ndarray, np.ndarray]:
+        """The parts of all words, as ``parts_of`` finds them, where those of each word start and how many it has."""
+        plain = pc.match_substring_regex(words, f"^{PLAIN_WORD.pattern}$")
+        for mark in self.marks:
+            plain = pc.and_not(plain, pc.match_substring(words, mark))
+        # A plain word has no space, so spaces can mark the ends of its parts.
+        spaced = pc.replace_substring_regex(pc.utf8_lower(words.filter(plain)), PLAIN_PART.pattern, r"\0 ")
+        lists = pc.split_pattern(pc.ascii_rtrim(spaced, " "), " ")
+        others = [self.parts_of(w)[0] for w in words.filter(pc.invert(plain)).to_pylist()]
+        parts = pa.concat_arrays([lists.flatten().cast(pa.binary()), pa.array([p for own in others for p in own], pa.binary())])
+        plain, counts = plain.to_numpy(zero_copy_only=False), np.zeros(len(words), np.int64)
+        counts[plain], counts[~plain] = lists.value_lengths().to_numpy(), np.fromiter(map(len, others), np.int64, len(others))
+        starts = np.cumsum(np.where(plain, counts, 0)) - counts
+        starts[~plain] = len(lists.flatten()) + np.cumsum(counts[~plain]) - counts[~plain]
+        return parts, starts, counts
 
     def count(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """One number for each word: how many tokens it has."""
@@ -176,6 +183,54 @@ class WordSplitter:
         return tokens, np.ones(len(words), np.int64)
 
 
+class WordEncoder:
+    """Token ids of words; special tokens are left out.
+
+    Each part of a word is merged once per task, as many words differ only in
+    capitals and punctuation.  A long task starts its table of parts afresh,
+    instead of growing without bound, when it would hold over ``most`` parts or
+    over ``room`` bytes and ids.
+    """
+
+    def __init__(self, splitter: WordSplitter, most: int = 200_000, room: int = 16 << 20):
+        self.splitter, self.most, self.room = splitter, most, room
+        self.clear()
+
+    def clear(self) -> None:
+        self.parts = pa.array([], pa.binary())
+        self.ids, self.starts, self.lengths = (np.empty(0, np.int64) for _ in range(3))
+
+    def look_up(self, parts: pa.BinaryArray) -> np.ndarray:
+        """The place of each of these distinct parts in the table; new ones are merged and added."""
+        places = pc.index_in(parts, value_set=self.parts).fill_null(-1).to_numpy().astype(np.int64)
+        missing = places < 0
+        if missing.any():
+            new = parts.filter(pa.array(missing))
+            held = sum(len(text_bytes(p)[0]) for p in (self.parts, new)) + len(self.ids)
+            if len(self.parts) and (len(self.parts) + len(new) > self.most or held > self.room):
+                self.clear()
+                return self.look_up(parts)
+            symbols, lengths = merge_parts(new, self.splitter.merges)
+            places[missing] = len(self.parts) + np.arange(len(new))
+            self.parts = pa.concat_arrays([self.parts, new])
+            self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(lengths) - lengths))
+            self.lengths = np.concatenate((self.lengths, lengths))
+            self.ids = np.concatenate((self.ids, self.splitter.merges.ids[symbols]))
+        return places
+
+    def encode(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all words one after the other, and how many each word has."""
+        packed = words.dictionary_encode()
+        parts, starts, counts = self.splitter.split(packed.dictionary)
+        parts = parts.dictionary_encode()
+        places = gather(self.look_up(parts.dictionary)[parts.indices.to_numpy()], starts, counts)
+        lengths = self.lengths[places]
+        ids = gather(self.ids, self.starts[places], lengths)
+        lengths = sums(lengths, np.concatenate(([0], np.cumsum(counts))))
+        used = packed.indices.to_numpy()
+        return gather(ids, (np.cumsum(lengths) - lengths)[used], lengths[used]), lengths[used]
+
+
 def token_count(text: Column, tokenizer_json: str) -> Column:
     """The number of tokens of a text, without begin and end tokens."""
     def make():

@@ -9,6 +9,7 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from gridledger.llm import phrases, spelling, token_counts
@@ -35,6 +36,25 @@ def test_token_counts_match_the_library(spark, words_file):
     assert token_counts.count_tokens(docs.limit(0), words_file, limit=40).count() == 0
 
 
+def test_word_ids_match_the_library_and_shared_parts_are_merged_once(words_file, monkeypatch):
+    from tokenizers import Tokenizer
+
+    merged, merge_parts = [], token_counts.merge_parts
+    monkeypatch.setattr(token_counts, "merge_parts", lambda parts, merges: merged.extend(parts.to_pylist()) or merge_parts(parts, merges))
+    tokenizer, splitter = Tokenizer.from_str(words_file), token_counts.WordSplitter(words_file, specials=False)
+    tokenizer.encode_special_tokens = True
+    odd = [w for t in ODD_TEXTS if t for w in t.split(" ")] + ["", "x's't", "''s", "o''ve", "Àé×÷ß9", "a1b22"]
+    for batches, most in (([["the", "town"], ["The,", "TOWN!", "the"]], 100), ([odd[:40], odd, odd[::-1]], 5)):
+        encoder = token_counts.WordEncoder(splitter, most=most)
+        for words in batches:
+            ids, lengths = encoder.encode(pa.array(words, pa.string()))
+            expected = [tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+            assert lengths.tolist() == [len(e) for e in expected]
+            assert ids.tolist() == [i for e in expected for i in e]
+        if most == 100:
+            assert Counter(merged) == Counter([b"the", b"town", b",", b"!"])
+
+
 def one_edit(a, b):
     if len(a) > len(b):
         a, b = b, a
