@@ -80,11 +80,11 @@ def round_significant(x, digits: int = 6, top: int = 20, bottom: int = -12):
     return F.when(a < power(bottom), x.cast("decimal(38,12)")).otherwise(search(bottom, top))
 
 
-def band_folder():
+def band_folder(with_values: bool):
     """The Arrow batch function that folds the rows of each reading into its day vector.
 
-    It gives the vector as ``values``, their exact ``total`` and, for the file, them as
-    ``printed``: six decimals, halves to even, joined by commas.  Rows hold ``scalar``, ``start_row``, ``end_row`` and ``slot_values``.  Every slot
+    It gives the vector's exact ``total`` and, for the file, its values as ``printed``: six
+    decimals, halves to even, joined by commas; ``with_values`` adds the vector as ``values``.  Rows hold ``scalar``, ``start_row``, ``end_row`` and ``slot_values``.  Every slot
     is computed once, from the last band that covers it, in whole units of
     ``10**-12``; products that 64 bits can't hold are computed in plain integers.
 
@@ -148,7 +148,6 @@ def band_folder():
         values = pa.Array.from_buffers(pa.decimal128(38, digits), len(size), [bits, pa.py_buffer(words.tobytes())])
         texts = pc.round(values, 6, "half_to_even").cast(pa.decimal128(38, 6), safe=False).cast(pa.string())
         ends = pa.array(np.arange(len(rows) + 1) * slots, pa.int32())
-        vectors = pa.ListArray.from_arrays(ends, values)
 
         known = valid.reshape(-1, slots).all(axis=1)
         small = usual.reshape(-1, slots).all(axis=1) & (size.astype(float).reshape(-1, slots).sum(axis=1) < most)
@@ -159,14 +158,16 @@ def band_folder():
             words[i] = np.frombuffer(total.to_bytes(16, "little", signed=True), np.int64)
         bits = pa.py_buffer(np.packbits(known, bitorder="little").tobytes())
         totals = pa.Array.from_buffers(values.type, len(rows), [bits, pa.py_buffer(words.tobytes())])
-        return pa.StructArray.from_arrays([vectors, totals, pc.binary_join(pa.ListArray.from_arrays(ends, texts), ",")],
-                                          ["values", "total", "printed"])
+        day = {"total": totals, "printed": pc.binary_join(pa.ListArray.from_arrays(ends, texts), ",")}
+        if with_values:
+            day["values"] = pa.ListArray.from_arrays(ends, values)
+        return pa.StructArray.from_arrays(list(day.values()), list(day))
 
     return fold
 
 
-def fold_readings(gaps: DataFrame) -> DataFrame:
-    """One row per reading: the band-scaled day vector and its exact total.
+def fold_readings(gaps: DataFrame, with_values: bool = True) -> DataFrame:
+    """One row per reading: the band-scaled day vector, as text and as ``values`` if asked for, and its exact total.
 
     The base vector is the reading's first row, unscaled.  The reading's rows
     are then applied in order: a row with both bounds writes slots
@@ -178,8 +179,9 @@ def fold_readings(gaps: DataFrame) -> DataFrame:
     rows = gaps.withColumn("scalar", clean_scalar(F.col("scalar")).cast("decimal(12,6)"))
     g = (rows.groupBy(*READING_KEY, "nmi_range_start")
          .agg(F.array_sort(F.collect_list(F.struct("seq", "scalar", "start_row", "end_row", "slot_values"))).alias("_rows")))
+    returns = f"struct<total:{VALUE_TYPE},printed:string{f',values:array<{VALUE_TYPE}>' if with_values else ''}>"
     g = g.select(*READING_KEY, "nmi_range_start", F.element_at("_rows", 1)["seq"].alias("first_seq"),
-                 F.arrow_udf(band_folder(), f"struct<values:array<{VALUE_TYPE}>,total:{VALUE_TYPE},printed:string>")("_rows").alias("_day"))
+                 F.arrow_udf(band_folder(with_values), returns)("_rows").alias("_day"))
     return materialize(g, "_day").select("*", "_day.*").drop("_day")
 
 
@@ -271,7 +273,7 @@ def build_files(gaps: DataFrame, sites: DataFrame, now: dt.datetime, run_date, f
     g = gaps.withColumnRenamed("start_inclusive", "nmi_range_start").withColumn("_reason", validation_reason())
     failing = g.filter(F.col("_reason").isNotNull()).select("nmi", "nmi_range_start").distinct()
     ok = g.join(failing, ["nmi", "nmi_range_start"], "left_anti")
-    readings = fold_readings(ok.filter(F.col("slot_values").isNotNull()))
+    readings = fold_readings(ok.filter(F.col("slot_values").isNotNull()), with_values=False)
     lines = render_lines(readings, channel_configs(ok), now)
     files = assemble_files(lines, now, from_party, to_party)
     outcomes = nem12_outcomes(sites, g, files, run_date, key_prefix)

@@ -38,14 +38,14 @@ def _scalars(t: Tables, segments: DataFrame) -> DataFrame:
 def _gaps(t: Tables) -> DataFrame:
     # Segments feed both the scalars and the gap rows: computed once.
     segments = cut_lineage(segments_for(t))
-    filled = est.fill_marked_segments(est.mark_invalid_segments(segments, MONTHLY_RUN))
-    return est.missing_periods(_sites(t), t.meter_registers, t.utilities, t.billed_reads, filled,
-                               _scalars(t, segments))
+    filled = cut_lineage(est.fill_marked_segments(est.mark_invalid_segments(segments, MONTHLY_RUN)))
+    gaps = est.unprofiled_gaps(_sites(t), t.meter_registers, t.utilities, t.billed_reads, _scalars(t, segments))
+    # The files read the gap rows several times. They are kept without profiles, which are many times their size.
+    return est.missing_periods(cut_lineage(gaps), filled)
 
 
 def _files(t: Tables):
-    gaps = cut_lineage(_gaps(t))
-    return nem12.build_files(gaps, _sites(t), NEM12_CLOCK, MONTHLY_RUN.run_date.isoformat())
+    return nem12.build_files(_gaps(t), _sites(t), NEM12_CLOCK, MONTHLY_RUN.run_date.isoformat())
 
 
 def unbilled_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -180,6 +180,31 @@ def test_dominant_flag(spark, flags, incl, want):
     assert out.slot_qualities[0] == want
 
 
+@pytest.mark.parametrize("batch", [1, 2, 10000])
+def test_segment_profiles_of_packed_items(spark, batch):
+    def item(values, width=8, ps="0,0", last=48, flags='["A"]', start="[1]", end=None, day=1):
+        return ("VIC", "RES", None, dt.date(2023, 5, day), str(1440 // len(values)), b"".join(v.to_bytes(width, "little") for v in values),
+                ps, flags, start, end or f"[{last}]")
+
+    rows = [item([10] * 48, 2), item([5] * 24, 1, "1,1", flags='["E52","A"]', start="[1,13]", end="[12,24]"), item([9 * 10 ** 11] + [0] * 47),
+            item([7] * 48, 1, day=2),
+            # These are no profiles: a slot that does not fit, a total that does not, a slot without flag, a width of three bytes.
+            item([10 ** 12] + [0] * 47), item([3 * 10 ** 10] * 48), item([1] * 48, last=47), item([1] * 48, 3)]
+    tagged = spark.createDataFrame(rows, "jurisdiction_name string, res_bus string, stream_type string, interval_date date, "
+                                         "ilen string, data binary, ps string, qm string, si string, ei string").repartition(3)
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, batch)
+    try:
+        mean, total = ({r.interval_date.day: r for r in seg.segment_profiles_of_items(tagged, measure=m, include_estimates=m == "sum").collect()}
+                       for m in ("avg", "sum"))
+    finally:
+        spark.conf.set(name, before)
+    assert set(mean) == set(total) == {1, 2} and mean[2].slot_values == [D(7)] * 48
+    assert [(mean[1].slot_values[i], mean[1].slot_counts[i]) for i in (0, 47)] == [(D("300000000003.333333"), 2), (D("3.416667"), 3)]
+    assert [(total[1].slot_values[i], total[1].slot_counts[i]) for i in (0, 47)] == [(D("900000000010.25"), 3), (D("10.25"), 3)]
+
+
 def _profiles(spark, days, unit="KWH", values=None):
     rows = [("1234567890", "E1", d, unit, values or [D(1)] * 48, ["A"] * 48, D(48)) for d in days]
     return spark.createDataFrame(rows, "identifier string, nmi_suffix string, interval_date date, "
