Runs of listed sites: store the list once, shuffle items once

Symptom: profile_rerun_stopped worked out its list of sites in each of its three runs, and each run shuffled all meter items twice: by site to match the list, then by site, channel and day to find the latest versions.
Evidence: the planner had no size for the list, so it planned a shuffled join. On ten times the sf0.1 tables (551,503 items) the query had 22 exchanges, 22 table scans, 946 MB of shuffle and 3,266,616 rows read.
Fix: a run stores its list as a table before the join. A list below the broadcast threshold goes to all tasks and filters items as they are read; a longer one is joined as before. The query makes its list once for all runs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1832 -> 1472 s, shuffle 9.05 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 4.95 GB, longest task 12 -> 22 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 9134 -> 7371 s, shuffle 55.62 -> 28.30 GB, spill 0.00 -> 0.00 GB, read 30.91 -> 30.38 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 579 -> 612 MB; with hot keys, at 1 GB of input CPU 1769 -> 1330 s, shuffle 8.95 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 4.66 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -22,6 +22,19 @@ from gridledger.sources.tables import Tables
 from gridledger.streaming import intake
 
 
+def items_of_sites(raw: DataFrame, sites: DataFrame, window: RunWindow) -> DataFrame:
+    """Valid items of the window that belong to the sites in column ``identifier``.
+
+    The list is stored first, which tells the planner its size.  A short list is sent to
+    all tasks, so items of other sites are dropped as they are read; with a long one, the
+    join can split the items of a large site.
+    """
+    folder = work_folder(raw.sparkSession, "sites")
+    store.overwrite_table(sites.select(F.col("identifier").alias("_site")), folder)
+    listed = store.read_table(raw.sparkSession, folder)
+    return reads.items_of(reads.in_window(reads.valid_reads(raw), window), listed, F.col("ident") == F.col("_site"))
+
+
 def store_profile_run(spark: SparkSession, tables_dir: str, store_root: str, window: RunWindow = MONTHLY_RUN,
                       sites: DataFrame | None = None, received_before: str | None = None) -> DataFrame:
     """Build the run's profiles, replace its slice of the store and quarantine rejected winners.
@@ -36,9 +49,7 @@ def store_profile_run(spark: SparkSession, tables_dir: str, store_root: str, win
     if received_before is not None:
         raw = raw.filter(F.col("updt") < received_before)
     if sites is not None:
-        # Stored first, so that the join can split the items of a large site.
-        listed = cut_lineage(sites.select(F.col("identifier").alias("_site")))
-        raw = reads.items_of(reads.in_window(reads.valid_reads(raw), window), listed, F.col("ident") == F.col("_site"))
+        raw = items_of_sites(raw, sites, window)
     items = cut_lineage(prof.profile_items(raw, window))
     profiles = prof.profiles_from_items(items).select(*prof.PROFILE_COLUMNS, "file_stamp")
     store.replace_slice(profiles, f"{store_root.rstrip('/')}/profiles", window.run_date)

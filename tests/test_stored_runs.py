@@ -164,3 +164,17 @@ def test_items_of_a_large_site_are_spread_over_tasks(spark):
         for name, value in before.items():
             spark.conf.set(name, value)
     assert sum(counts) == 200 and max(counts) < 100
+
+
+def test_a_short_list_of_sites_costs_no_shuffle_of_its_own(spark, sf):
+    t = Tables(spark, sf)
+    sites = profile_run.listing_for(t).select("identifier").distinct()
+    winners = reads.latest_reads(store_run.items_of_sites(t.meter_reads, sites, MONTHLY_RUN))
+    plan = winners._jdf.queryExecution().executedPlan().toString()
+    # Only the one that brings the versions of a site, channel and day together.
+    assert plan.count("Exchange hashpartitioning") == 1 and "BroadcastHashJoin" in plan
+
+
+def test_an_empty_list_of_sites_gives_an_empty_run(spark, sf, scratch_dir):
+    nobody = spark.createDataFrame([], "identifier string")
+    assert store_run.store_profile_run(spark, sf, scratch_dir, sites=nobody).isEmpty()
