@@ -50,7 +50,7 @@ def store_profile_run(spark: SparkSession, tables_dir: str, store_root: str, win
         raw = raw.filter(F.col("updt") < received_before)
     if sites is not None:
         raw = items_of_sites(raw, sites, window)
-    items = cut_lineage(prof.profile_items(raw, window))
+    items = cut_lineage(prof.profile_items(raw, window).select(*prof.PROFILE_COLUMNS, "file_stamp", "read_id", "idate", "reject_reason"))
     profiles = prof.profiles_from_items(items).select(*prof.PROFILE_COLUMNS, "file_stamp")
     store.replace_slice(profiles, f"{store_root.rstrip('/')}/profiles", window.run_date)
     store.replace_slice(prof.rejects_from_items(items), f"{store_root.rstrip('/')}/rejects", window.run_date)
@@ -96,7 +96,7 @@ def refresh_sites(spark: SparkSession, tables_dir: str, store_root: str, request
         return (F.col(site) == F.col("site")) & (F.col(day) >= first) & (F.col(day) < end)
 
     items = reads.items_of(reads.valid_reads(t.meter_reads), ranges, requested("ident", "idate", "yyyyMMdd"))
-    fresh = cut_lineage(prof.profiles_from_items(reads.with_slots(reads.latest_reads(items)))
+    fresh = cut_lineage(prof.profiles_from_items(prof.checked_items(reads.with_slots(reads.latest_reads(items))))
                         .select(*prof.PROFILE_COLUMNS, "file_stamp"))
     whole = fresh
     if store.slice_exists(spark, f"{root}/profiles", window.run_date):

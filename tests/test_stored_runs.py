@@ -178,3 +178,19 @@ def test_a_short_list_of_sites_costs_no_shuffle_of_its_own(spark, sf):
 def test_an_empty_list_of_sites_gives_an_empty_run(spark, sf, scratch_dir):
     nobody = spark.createDataFrame([], "identifier string")
     assert store_run.store_profile_run(spark, sf, scratch_dir, sites=nobody).isEmpty()
+
+
+def test_each_winner_is_checked_once_and_gives_a_profile_or_a_reject(spark):
+    good = dict(ver="NEM12", ident="SITE", sufx="E1", idate="20230501", ilen="720", data=bytes([24, 48]), ps="0,0", qm='["A"]', si="[1]",
+                ei="[2]", updt="1", fdte="1", source_rank=0)
+    changes = [{}, {"data": b"\xff" * 16, "idate": "20230502"}, {"ei": "[1]", "sufx": None}, {"data": None, "sufx": "B1"},
+               {"idate": "20230599"}, {"ident": None}]
+    schema = SCHEMAS["meter_reads"]
+    raw = spark.createDataFrame([tuple({**good, **c, "read_id": i}.get(name) for name in schema.names) for i, c in enumerate(changes)], schema)
+    items = prof.profile_items(raw, MONTHLY_RUN)
+    profiles = prof.profiles_from_items(items)
+    assert {(r.read_id, r.interval_date, r.total_interval_value) for r in profiles.collect()} == {(0, day(2023, 5, 1), 72), (4, None, 72)}
+    assert {tuple(r) for r in prof.rejects_from_items(items).collect()} == {
+        (1, "SITE", "E1", "20230502", "value_overflow"), (2, "SITE", None, "20230501", "bad_quality"), (3, "SITE", "B1", "20230501", "bad_payload")}
+    # The day total is a sum over 48 slots; the check and the result share it.
+    assert profiles._jdf.queryExecution().optimizedPlan().toString().count("aggregate(") == 1
