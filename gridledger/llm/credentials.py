Secret scan: search texts for traces of secrets before the patterns

Symptom: op7_secrets spent most of its CPU time in Python, running six regular expressions over every text although few texts hold a secret.
Evidence: over 0.51 GB of documents, Python took 105 of 125 CPU seconds. On 12,000 documents each of five patterns took 0.9 to 2.3 s, and 393 secrets were found.
Fix: one Arrow search per batch finds the texts that have a name with a value or a run of 20 letters, digits and signs. Every secret has one of these, so the patterns run only on such texts, with the same results. Redaction uses the same search.
Effect: at 0.6 GB of input CPU 294 -> 187 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2113 -> 830 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 54 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 159 -> 126 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,9 @@ WEAK = (
     ("key", re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])(?=[a-z0-9+/_-]*[A-Z])[A-Za-z0-9+/_-]{20,}={0,2}")),
     ("endpoint", re.compile(r"""\b(?:https?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|redis|amqp|mongodb)://[^\s"'<>]+""")),
 )
+#: Every text with a reported match has this: a name that is given a value, or a run long enough for the other secrets and
+#: access keys.  Identifiers and endpoints count only beside a secret.
+TRACE = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|[A-Za-z0-9+/_-]{20}"""
 KINDS = tuple(kind for kind, *_ in STRONG + WEAK)
 #: The part of a credential that each kind can be.
 PART = {"assign": "secret", "hex": "secret", "key": "secret", "access": "identifier", "identifier": "identifier",
@@ -63,11 +67,16 @@ def find_spans(text: str, scope_chars: int) -> list[tuple[int, int, str]]:
     return sorted(found)
 
 
+def traced(texts: pa.Array) -> list[bool | None]:
+    """Whether each text can hold a secret, found in one fast search of the whole batch; null for a null text."""
+    return pc.match_substring_regex(texts, TRACE).to_pylist()
+
+
 def secret_spans(text: Column, scope_chars: int = 400) -> Column:
     """The secrets of a text as an array of ``kind``, ``start`` and ``end`` (code points, end exclusive), in order."""
     def make():
         def work(texts: pa.Array) -> pa.Array:
-            rows = [find_spans(t, scope_chars) for t in texts.to_pylist()]
+            rows = [find_spans(t, scope_chars) if trace else [] for t, trace in zip(texts.to_pylist(), traced(texts))]
             return pa.array([[{"kind": KINDS[k], "start": s, "end": e} for s, k, e in r] for r in rows],
                             pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))
 
@@ -94,6 +103,6 @@ def redact(docs: DataFrame, text_col: str = "text", mark: str = "[SECRET]", scop
                 done = end
             return "".join(parts) + text[done:] if done else text
 
-        return lambda texts: pa.array([None if t is None else clean(t) for t in texts.to_pylist()], pa.string())
+        return lambda texts: pa.array([clean(t) if trace else t for t, trace in zip(texts.to_pylist(), traced(texts))], pa.string())
 
     return docs.withColumn(text_col, batch_udf(make, "string")(F.col(text_col)))
